@@ -7,8 +7,11 @@ is computed until the caller acts on it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from restock.operators import demand as dm
+from restock.operators import exceptions as ex
+from restock.operators import purchasing as pu
 from restock.sources.tables import Tables
 
 
@@ -66,3 +69,107 @@ def trailing_demand(spark: SparkSession, base: str) -> DataFrame:
 
 def trailing_replenishment(spark: SparkSession, base: str) -> DataFrame:
     return dm.trailing_replenishment(*_repl_inputs(_t(spark, base)))
+
+
+def _repl(t: Tables) -> DataFrame:
+    return dm.replenishment(*_repl_inputs(t))
+
+
+# Reorder lines, purchase orders.
+
+def supplier_rollup(spark: SparkSession, base: str) -> DataFrame:
+    return pu.supplier_rollup(_repl(_t(spark, base)))
+
+
+def top_reorders(spark: SparkSession, base: str) -> DataFrame:
+    return pu.top_reorders(_repl(_t(spark, base)))
+
+
+def line_priority(spark: SparkSession, base: str) -> DataFrame:
+    return pu.line_priority(_repl(_t(spark, base)))
+
+
+def orderable_lines(spark: SparkSession, base: str) -> DataFrame:
+    return pu.orderable_lines(_repl(_t(spark, base)))
+
+
+def po_lines(spark: SparkSession, base: str) -> DataFrame:
+    return pu.po_lines(_repl(_t(spark, base)))
+
+
+def po_headers(spark: SparkSession, base: str) -> DataFrame:
+    return pu.po_headers(_repl(_t(spark, base)))
+
+
+def po_documents(spark: SparkSession, base: str, generated_at: str | None = None) -> DataFrame:
+    stamp = F.lit(generated_at).cast("timestamp") if generated_at else None
+    return pu.po_documents(_repl(_t(spark, base)), stamp)
+
+
+def export_summary(spark: SparkSession, base: str) -> DataFrame:
+    return pu.export_summary(pu.po_headers(_repl(_t(spark, base))))
+
+
+def po_lead_time_delivery(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return pu.po_lead_time_delivery(pu.po_headers(_repl(t)), t.suppliers)
+
+
+def order_value(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return pu.order_value(pu.po_lines(_repl(t)), t.products)
+
+
+# Exceptions.
+
+def high_demand_alerts(spark: SparkSession, base: str) -> DataFrame:
+    return ex.alerts_for(_repl(_t(spark, base)), "HIGH_DEMAND").select(
+        "business_date", "sku", "rule_id", "severity", "product_name", "category", "supplier", "metric_value",
+        "threshold", "description")
+
+
+def low_stock_alerts(spark: SparkSession, base: str) -> DataFrame:
+    return ex.alerts_for(_repl(_t(spark, base)), "LOW_STOCK").select(
+        "business_date", "sku", "rule_id", "severity", "product_name", "category", "supplier", "metric_value",
+        "threshold", "available_stock", "total_demand", "description")
+
+
+def missing_supplier_alerts(spark: SparkSession, base: str) -> DataFrame:
+    return ex.alerts_for(_repl(_t(spark, base)), "MISSING_SUPPLIER").select(
+        "business_date", "sku", "rule_id", "severity", "product_name", "category", "order_quantity_at_risk")
+
+
+def high_volume_order_alerts(spark: SparkSession, base: str) -> DataFrame:
+    return ex.alerts_for(_repl(_t(spark, base)), "HIGH_VALUE_ORDER").select(
+        "business_date", "sku", "rule_id", "type", "severity", "supplier", "metric_value", "threshold",
+        "cases_needed")
+
+
+def demand_stock_gap_alerts(spark: SparkSession, base: str) -> DataFrame:
+    return ex.alerts_for(_repl(_t(spark, base)), "DEMAND_STOCK_GAP").select(
+        "business_date", "sku", "rule_id", "severity", "supplier", "metric_value", "threshold", "net_demand",
+        "available_stock")
+
+
+def exception_list(spark: SparkSession, base: str) -> DataFrame:
+    return ex.exception_list(_repl(_t(spark, base)))
+
+
+def exception_summary(spark: SparkSession, base: str) -> DataFrame:
+    return ex.exception_summary(_repl(_t(spark, base)))
+
+
+def exception_digest(spark: SparkSession, base: str) -> DataFrame:
+    repl = _repl(_t(spark, base))
+    return ex.exception_digest(ex.exception_summary(repl), ex.exception_list(repl))
+
+
+def documented_exceptions(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return ex.documented_exceptions(_repl(t), t.products)
+
+
+def exception_context(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return ex.exception_context(ex.exception_list(_repl(t)), dm.demand_by_sku(t.pos_orders),
+                                dm.first_business_date(t.pos_orders))
