@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from restock.operators import analytics as an
 from restock.operators import demand as dm
 from restock.operators import exceptions as ex
 from restock.operators import purchasing as pu
@@ -173,3 +174,61 @@ def exception_context(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     return ex.exception_context(ex.exception_list(_repl(t)), dm.demand_by_sku(t.pos_orders),
                                 dm.first_business_date(t.pos_orders))
+
+
+# Analytical queries.
+
+def top_skus_by_demand(spark: SparkSession, base: str) -> DataFrame:
+    return an.top_skus_by_demand(_t(spark, base).pos_orders)
+
+
+def stock_levels(spark: SparkSession, base: str, date: str | None = None) -> DataFrame:
+    return an.stock_levels(_t(spark, base).stock, date)
+
+
+def demand_by_product(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return an.demand_by_product(t.pos_orders, t.products)
+
+
+def master_counts(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return an.master_counts(t.products, t.suppliers, t.replenishment_rules)
+
+
+def products_per_category(spark: SparkSession, base: str) -> DataFrame:
+    return an.products_per_category(_t(spark, base).products)
+
+
+def category_rule_profile(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return an.category_rule_profile(t.products, t.replenishment_rules)
+
+
+def category_supplier_profile(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return an.category_supplier_profile(t.products, t.replenishment_rules, t.suppliers)
+
+
+def product_sourcing(spark: SparkSession, base: str, category: str | None = None) -> DataFrame:
+    t = _t(spark, base)
+    return an.product_sourcing(t.products, t.replenishment_rules, t.suppliers, category)
+
+
+def product_supplier_pairs(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return an.product_supplier_pairs(t.products, t.suppliers)
+
+
+def products_per_supplier(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return an.products_per_supplier(t.products, t.replenishment_rules, t.suppliers)
+
+
+def category_terms(spark: SparkSession, base: str, category: str | None = None) -> DataFrame:
+    t = _t(spark, base)
+    return an.category_terms(t.products, t.replenishment_rules, t.suppliers, category)
+
+
+def dimension_preview(spark: SparkSession, base: str) -> DataFrame:
+    return an.dimension_preview(_t(spark, base).products)
