@@ -41,7 +41,7 @@ def suffix_date(path: Column) -> Column:
     name = base_name(path)
     after = F.substring_index(name, "_", -1)
     token = F.substring_index(after, ".", 1)
-    return F.when(F.instr(name, "_") > 0, iso_date(token))
+    return iso_date(token)
 
 
 def compact_date(date: Column) -> Column:

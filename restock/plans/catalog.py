@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from restock.operators import analytics as an
 from restock.operators import demand as dm
 from restock.operators import exceptions as ex
+from restock.operators import lifecycle as lc
+from restock.operators import monitoring as mo
+from restock.operators import profile as pr
 from restock.operators import purchasing as pu
 from restock.sources.tables import Tables
 
@@ -232,3 +235,50 @@ def category_terms(spark: SparkSession, base: str, category: str | None = None)
 
 def dimension_preview(spark: SparkSession, base: str) -> DataFrame:
     return an.dimension_preview(_t(spark, base).products)
+
+
+# Input profiles.
+
+def input_profile(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return pr.input_profile(t.pos_orders, t.stock)
+
+
+def input_profile_approximate(spark: SparkSession, base: str) -> DataFrame:
+    return pr.input_profile_approximate(_t(spark, base).pos_orders)
+
+
+# The lake.
+
+def file_inventory(spark: SparkSession, base: str) -> DataFrame:
+    return lc.file_inventory(_t(spark, base).lake_files)
+
+
+def feed_completeness(spark: SparkSession, base: str, first: str | None = None, last: str | None = None) -> DataFrame:
+    return lc.feed_completeness(spark, _t(spark, base).lake_files, first, last)
+
+
+def retention_candidates(spark: SparkSession, base: str, as_of: str | None = None) -> DataFrame:
+    return lc.retention_candidates(_t(spark, base).lake_files, as_of)
+
+
+def pending_file_ingest(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return lc.pending_files(t.lake_files, t.ingest_ledger)
+
+
+def restatement_dates(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return lc.restatement_dates(t.lake_files, t.ingest_ledger)
+
+
+# Run monitoring.
+
+def run_summary(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return mo.run_summary(_repl(t), t.pos_orders)
+
+
+def run_health(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return mo.run_health(t.run_log, t.lake_files, mo.run_summary(_repl(t), t.pos_orders))
