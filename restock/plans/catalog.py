@@ -16,6 +16,8 @@ from restock.operators import lifecycle as lc
 from restock.operators import monitoring as mo
 from restock.operators import profile as pr
 from restock.operators import purchasing as pu
+from restock.operators import quality as qa
+from restock.sources import feeds as fd
 from restock.sources.tables import Tables
 
 
@@ -282,3 +284,47 @@ def run_summary(spark: SparkSession, base: str) -> DataFrame:
 def run_health(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     return mo.run_health(t.run_log, t.lake_files, mo.run_summary(_repl(t), t.pos_orders))
+
+
+# Data quality.
+
+def order_feed_findings(spark: SparkSession, base: str) -> DataFrame:
+    return qa.order_feed_findings(_t(spark, base).pos_feed_files)
+
+
+def stock_feed_findings(spark: SparkSession, base: str) -> DataFrame:
+    return qa.stock_feed_findings(_t(spark, base).stock_feed_files)
+
+
+def quality_summary(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return qa.quality_summary(spark, t.pos_feed_files, t.stock_feed_files, qa.order_feed_findings(t.pos_feed_files),
+                              qa.stock_feed_findings(t.stock_feed_files))
+
+
+def master_data_checks(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return qa.master_data_checks(t.products, t.suppliers, t.replenishment_rules)
+
+
+def reference_checks(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return qa.reference_checks(t.pos_orders, t.stock, t.products)
+
+
+# Raw feed landing and alternative layouts.
+
+def order_feed_landing(spark: SparkSession, base: str) -> DataFrame:
+    return fd.land_orders(_t(spark, base).pos_feed_files)[0]
+
+
+def stock_feed_landing(spark: SparkSession, base: str) -> DataFrame:
+    return fd.land_stock(_t(spark, base).stock_feed_files)[0]
+
+
+def order_layout_normalization(spark: SparkSession, base: str) -> DataFrame:
+    return fd.normalize_order_layout(_t(spark, base).pos_feed_files)
+
+
+def stock_layout_normalization(spark: SparkSession, base: str) -> DataFrame:
+    return fd.normalize_stock_layout(_t(spark, base).stock_feed_files)
