@@ -14,8 +14,18 @@ from restock.operators.purchasing import has_supplier
 DATE_KEY = "business_date"
 
 
+def order_dates(pos_orders: DataFrame) -> DataFrame:
+    """The distinct business dates carried by order file names."""
+    return (pos_orders.select(order_file_date(F.col("source_file")).alias(DATE_KEY))
+            .where(F.col(DATE_KEY).isNotNull()).distinct())
+
+
 def run_summary(repl: DataFrame, pos_orders: DataFrame, limits: Thresholds = DEFAULT) -> DataFrame:
-    """One row per order business date: what the daily job would order and alert; zeros when nothing.
+    return run_summary_for(repl, order_dates(pos_orders), limits)
+
+
+def run_summary_for(repl: DataFrame, dates: DataFrame, limits: Thresholds = DEFAULT) -> DataFrame:
+    """One row per given business date: what the daily job would order and alert; zeros when nothing.
 
     Purchase orders and alert counts are read off the reorder lines in the same
     aggregate, so the alerts are never materialised.
@@ -40,8 +50,6 @@ def run_summary(repl: DataFrame, pos_orders: DataFrame, limits: Thresholds = DEF
         alerts().alias("exceptions_total"),
         alerts("CRITICAL").alias("exceptions_critical"),
         alerts("HIGH").alias("exceptions_high"))
-    dates = (pos_orders.select(order_file_date(F.col("source_file")).alias(DATE_KEY))
-             .where(F.col(DATE_KEY).isNotNull()).distinct())
     counts = ["skus_to_order", "units_to_order", "purchase_orders", "unassigned_lines", "exceptions_total",
               "exceptions_critical", "exceptions_high"]
     return dates.join(per_date, DATE_KEY, "left").select(

@@ -17,6 +17,8 @@ from restock.operators import monitoring as mo
 from restock.operators import profile as pr
 from restock.operators import purchasing as pu
 from restock.operators import quality as qa
+from restock.functions.dates import order_file_date, stock_file_date
+from restock.plans import jobs as jb
 from restock.sources import feeds as fd
 from restock.sources.tables import Tables
 
@@ -328,3 +330,25 @@ def order_layout_normalization(spark: SparkSession, base: str) -> DataFrame:
 
 def stock_layout_normalization(spark: SparkSession, base: str) -> DataFrame:
     return fd.normalize_stock_layout(_t(spark, base).stock_feed_files)
+
+
+# Whole jobs, as the rows they return; the writing jobs are in restock.plans.jobs.
+
+def daily_replenishment_run(spark: SparkSession, base: str, day: str | None = None) -> DataFrame:
+    """The reorder lines of one business date (by default the latest one in the order files)."""
+    t = _t(spark, base)
+    chosen = F.lit(day).cast("date") if day else dm.last_business_date(t.pos_orders)
+    orders = t.pos_orders.where(order_file_date(F.col("source_file")) == chosen)
+    stock = t.stock.where(stock_file_date(F.col("source_file")) == chosen)
+    return dm.replenishment(orders, stock, t.products, t.replenishment_rules, t.suppliers)
+
+
+def replenishment_backfill(spark: SparkSession, base: str, as_of: str | None = None, days: int = 7) -> DataFrame:
+    """Per date of the ``days`` dates before ``as_of`` (by default the day after the latest order file date)."""
+    t = _t(spark, base)
+    end = F.date_sub(F.lit(as_of).cast("date"), 1) if as_of else dm.last_business_date(t.pos_orders)
+    start = F.date_sub(end, days - 1)
+    orders = t.pos_orders.where(order_file_date(F.col("source_file")).between(start, end))
+    stock = t.stock.where(stock_file_date(F.col("source_file")).between(start, end))
+    repl = dm.replenishment(orders, stock, t.products, t.replenishment_rules, t.suppliers)
+    return jb.backfill_report(repl, t.pos_orders, spark, start, end)
