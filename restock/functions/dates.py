@@ -24,8 +24,8 @@ def named_file_date(path: Column, prefix: str, extension: str) -> Column:
     Order files are ``pos_<store>_<date>.json`` and stock files
     ``wh_<warehouse>_<date>.csv``. Other names, and impossible dates, give null.
     """
-    pattern = rf"^{prefix}_[^_/]+_({ISO_DATE})\.{extension}$"
-    return iso_date(F.regexp_extract(base_name(path), pattern, 1))
+    pattern = rf"(?:^|/){prefix}_[^_/]+_({ISO_DATE})\.{extension}$"
+    return F.try_to_date(F.regexp_extract(path, pattern, 1), "yyyy-MM-dd")
 
 
 def order_file_date(path: Column) -> Column:

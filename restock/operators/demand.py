@@ -49,10 +49,10 @@ def _item_quantities(pos_orders: DataFrame) -> DataFrame:
     """(business_date, sku, quantity) for every item line; the narrowest demand input."""
     return (
         pos_orders
-        .select(order_file_date(F.col("source_file")).alias(DATE_KEY),
-                F.inline(F.transform("items", lambda i: F.struct(i["sku"].alias("sku"),
-                                                                 i["quantity"].alias("quantity")))))
+        .select(order_file_date(F.col("source_file")).alias(DATE_KEY), "items")
         .where(F.col(DATE_KEY).isNotNull())
+        .select(DATE_KEY, F.inline(F.transform("items", lambda i: F.struct(i["sku"].alias("sku"),
+                                                                           i["quantity"].alias("quantity")))))
     )
 
 

@@ -30,11 +30,29 @@ def table_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
+# Fact tables whose rows are exploded and aggregated; they must be read by many tasks.
+FACT_TABLES = {"pos_orders"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input read by fewer tasks than there are cores over all of them.
+
+    A lake of many files is split by the scan itself and is left as it is; a
+    table stored as a few large row groups would otherwise be exploded and
+    pre-aggregated by a handful of tasks.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """One input table, with its documented columns in a fixed order."""
     df = spark.read.parquet(table_path(base, name))
     columns = TABLE_COLUMNS.get(name)
-    return df.select(*columns) if columns else df
+    df = df.select(*columns) if columns else df
+    return spread(df) if name in FACT_TABLES else df
 
 
 class Tables:
