@@ -64,8 +64,12 @@ def quality_gate(spark: SparkSession, t: Tables, day: dt.date, out_dir: str) ->
                                                    F.lit(None).cast("int").alias("item_index"), "line_number",
                                                    "level", "code", "field", "message"))
                 .withColumn(DATE_KEY, F.lit(str(day)).cast("date")))
-    write_dates(findings, os.path.join(out_dir, "quality_findings"), [day])
-    summary = qa.quality_summary(spark, order_files, stock_files, order_findings, stock_findings) \
+    findings_root = os.path.join(out_dir, "quality_findings")
+    write_dates(findings, findings_root, [day])
+    written = spark.read.parquet(date_folder(findings_root, day))
+    summary = qa.quality_summary(spark, order_files, stock_files,
+                                 written.where(F.col("path").endswith(".json")),
+                                 written.where(F.col("path").endswith(".csv"))) \
         .withColumn(DATE_KEY, F.lit(str(day)).cast("date"))
     write_dates(summary, os.path.join(out_dir, "quality_summary"), [day], fmt="json")
     row = spark.read.json(date_folder(os.path.join(out_dir, "quality_summary"), day)).select("passed").first()
