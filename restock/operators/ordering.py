@@ -4,7 +4,10 @@
 sending a whole group to one task: rows are range-partitioned on the group and
 sort keys, numbered inside each (partition, group) piece, and each piece is
 shifted by the row count of the same group in earlier partitions. A hot group
-is therefore spread over as many tasks as its size needs. The order must end on
+is therefore spread over as many tasks as its size needs. The pieces and their
+local numbers are checkpointed once to the session's checkpoint folder before
+the counts are taken: range bounds come from sampling, so the counts and the
+rows must come from the same materialised partitioning. The order must end on
 a unique key so that the numbering is deterministic.
 
 ``top_within`` keeps the first k rows per group; Spark plans it with a partial
@@ -18,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from restock.session import checkpoint_dir
+
 
 def number_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], name: str,
                   partitions: int | None = None) -> DataFrame:
@@ -26,8 +31,9 @@ def number_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[Colu
     groups = [F.col(c) for c in group_cols]
     ranged = (df.repartitionByRange(n, *[g.asc_nulls_first() for g in groups], *order)
               .withColumn("_piece", F.spark_partition_id()))
+    checkpoint_dir(spark)
     local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_piece", *group_cols).orderBy(*order)))
+        "_local", F.row_number().over(Window.partitionBy("_piece", *group_cols).orderBy(*order))).checkpoint()
     before = Window.partitionBy(*group_cols).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         local.groupBy("_piece", *group_cols).agg(F.count(F.lit(1)).alias("_rows"))
