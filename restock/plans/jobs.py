@@ -201,3 +201,37 @@ def _job_sql():
 
 
 DAILY_REPLENISHMENT_RUN_SQL, REPLENISHMENT_BACKFILL_SQL = _job_sql()
+
+
+def _land(lines: DataFrame, quarantine: DataFrame, lake_dir: str, dataset: str) -> dict:
+    """Write landed rows and quarantined files so that landing the same files again changes nothing.
+
+    Rows are partitioned by business date and then by source file, and written
+    with dynamic partition overwrite: a re-landed file replaces exactly its own
+    rows, and files landed earlier for the same date stay.
+    """
+    file_key = F.regexp_extract(F.col("path"), r"([^/]*)$", 1)
+    rows_root = os.path.join(lake_dir, "landed", dataset)
+    (lines.withColumn("source_file", file_key)
+     .repartition(DATE_KEY, "source_file")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(DATE_KEY, "source_file").parquet(rows_root))
+    quarantine_root = os.path.join(lake_dir, "quarantine", dataset)
+    (quarantine.withColumn("source_file", file_key)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("source_file").parquet(quarantine_root))
+    return {"rows": rows_root, "quarantine": quarantine_root}
+
+
+def land_order_feeds(files: DataFrame, lake_dir: str) -> dict:
+    """Parse raw order files into typed, dated order lines in the lake; quarantine unreadable files."""
+    from restock.sources.feeds import land_orders
+    lines, quarantine = land_orders(files)
+    return _land(lines, quarantine, lake_dir, "orders")
+
+
+def land_stock_feeds(files: DataFrame, lake_dir: str) -> dict:
+    """Parse raw stock files into typed, dated stock rows in the lake; quarantine unreadable files."""
+    from restock.sources.feeds import land_stock
+    rows, quarantine = land_stock(files)
+    return _land(rows, quarantine, lake_dir, "stock")

@@ -93,3 +93,24 @@ def test_intake_processes_each_file_once_across_restarts(spark, small_dir):
     assert entries.count() == entries.select("path").distinct().count()
     want = {r["path"] for r in catalog.lc.raw_files(lake).collect()}
     assert {r["path"] for r in entries.collect()} == want
+
+
+def test_landing_twice_changes_nothing(spark, small_dir):
+    lake = _out()
+    orders = read_table(spark, small_dir, "pos_feed_files")
+    stock = read_table(spark, small_dir, "stock_feed_files")
+    first = jobs.land_order_feeds(orders, lake)
+    jobs.land_stock_feeds(stock, lake)
+    n_orders = spark.read.parquet(first["rows"]).count()
+    n_quarantine = spark.read.parquet(first["quarantine"]).count()
+    jobs.land_order_feeds(orders, lake)
+    jobs.land_stock_feeds(stock, lake)
+    again = spark.read.parquet(first["rows"])
+    assert again.count() == n_orders == catalog.order_feed_landing(spark, small_dir).count()
+    assert spark.read.parquet(first["quarantine"]).count() == n_quarantine
+    assert {r["business_date"] for r in again.select("business_date").distinct().collect()} <= {
+        dt.date(2026, 4, 6), dt.date(2026, 4, 5)}
+    # Re-landing one file replaces only that file's rows.
+    one = orders.where(F.col("path").endswith("pos_1_2026-04-06.json"))
+    jobs.land_order_feeds(one, lake)
+    assert spark.read.parquet(first["rows"]).count() == n_orders
