@@ -381,3 +381,17 @@ TRAILING_REPLENISHMENT_SQL = REPLENISHMENT_SQL.replace(
     "SELECT business_date, sku, rule_id, total_demand, available_stock, supplier_id, net_demand,",
 ).replace(f"({_DEMAND_SQL}) d LEFT JOIN",
           f"(SELECT business_date, sku, demand_7d AS total_demand FROM ({_TRAILING_SQL}) WHERE demand_7d > 0) d LEFT JOIN")
+
+
+def demand_from_lines(lines: DataFrame) -> DataFrame:
+    """Demand per business date and SKU from landed order lines (one row per item)."""
+    return (lines.where(F.col(DATE_KEY).isNotNull() & F.col("sku").isNotNull())
+            .groupBy(DATE_KEY, "sku")
+            .agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("total_demand")))
+
+
+def stock_from_rows(rows: DataFrame) -> DataFrame:
+    """Stock per business date and SKU from landed stock rows."""
+    return (rows.where(F.col(DATE_KEY).isNotNull() & F.col("sku").isNotNull())
+            .groupBy(DATE_KEY, "sku")
+            .agg(F.coalesce(F.sum("quantity_on_hand"), F.lit(0)).cast("bigint").alias("available_stock")))

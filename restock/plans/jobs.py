@@ -97,13 +97,29 @@ def write_day_outputs(spark: SparkSession, repl: DataFrame, days: list[dt.date],
             ("purchase_orders", "exceptions", "exception_report", "exception_digest", "run_summary")}
 
 
+def landed_replenishment(spark: SparkSession, t: Tables, lake_dir: str, days: list[dt.date]) -> DataFrame:
+    """Reorder lines of the given days from the landed lake.
+
+    The landed order lines and stock rows are partitioned by business date,
+    so the scan reads only the folders of the requested days.
+    """
+    wanted = [F.lit(str(d)).cast("date") for d in days]
+    lines = spark.read.parquet(os.path.join(lake_dir, "landed", "orders")).where(F.col(DATE_KEY).isin(wanted))
+    rows = spark.read.parquet(os.path.join(lake_dir, "landed", "stock")).where(F.col(DATE_KEY).isin(wanted))
+    return dm.replenishment_from(dm.demand_from_lines(lines), dm.stock_from_rows(rows),
+                                 dm.sku_master(t.products, t.replenishment_rules, t.suppliers))
+
+
 def run_day(spark: SparkSession, t: Tables, day: dt.date, out_dir: str, on_error: str = "fail",
-            skip_validation: bool = False, resume: bool = False, generated_at: Column | None = None) -> DayResult:
+            skip_validation: bool = False, resume: bool = False, generated_at: Column | None = None,
+            lake_dir: str | None = None) -> DayResult:
     """The daily job for one business date.
 
     With ``on_error="fail"`` a failed quality gate stops the run before any
     output but the findings; ``"warn"`` carries on. With ``resume`` a saved
-    replenishment of the day is reused instead of being recomputed.
+    replenishment of the day is reused instead of being recomputed. With
+    ``lake_dir`` the day's input is read from the landed, date-partitioned
+    lake instead of the order and stock tables.
     """
     passed = None
     if not skip_validation:
@@ -113,7 +129,9 @@ def run_day(spark: SparkSession, t: Tables, day: dt.date, out_dir: str, on_error
     repl_root = os.path.join(out_dir, "replenishment")
     resumed = resume and exists(spark, os.path.join(date_folder(repl_root, day), "_SUCCESS"))
     if not resumed:
-        write_dates(dm.replenishment(*day_inputs(t, [day])), repl_root, [day])
+        fresh = (landed_replenishment(spark, t, lake_dir, [day]) if lake_dir
+                 else dm.replenishment(*day_inputs(t, [day])))
+        write_dates(fresh, repl_root, [day])
     repl = (spark.read.parquet(date_folder(repl_root, day))
             .select(F.lit(str(day)).cast("date").alias(DATE_KEY), "*")
             .select(*dm.REPLENISHMENT_COLUMNS))

@@ -114,3 +114,24 @@ def test_landing_twice_changes_nothing(spark, small_dir):
     one = orders.where(F.col("path").endswith("pos_1_2026-04-06.json"))
     jobs.land_order_feeds(one, lake)
     assert spark.read.parquet(first["rows"]).count() == n_orders
+
+
+def test_daily_run_from_the_landed_lake_prunes_to_its_day(spark, small_dir):
+    lake, out = _out(), _out()
+    t = Tables(spark, small_dir)
+    files = read_table(spark, small_dir, "pos_feed_files")
+    jobs.land_order_feeds(files, lake)
+    jobs.land_stock_feeds(read_table(spark, small_dir, "stock_feed_files"), lake)
+    day = dt.date(2026, 4, 6)
+    repl = jobs.landed_replenishment(spark, t, lake, [day])
+    plan = repl._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [(business_date#" in plan and "= 2026-04-06)" in plan
+    lines, _ = catalog.fd.land_orders(files)
+    stock, _ = catalog.fd.land_stock(read_table(spark, small_dir, "stock_feed_files"))
+    want = catalog.dm.replenishment_from(
+        catalog.dm.demand_from_lines(lines.where(F.col("business_date") == day)),
+        catalog.dm.stock_from_rows(stock.where(F.col("business_date") == day)),
+        catalog.dm.sku_master(t.products, t.replenishment_rules, t.suppliers))
+    assert repl.exceptAll(want).count() == 0 and want.exceptAll(repl).count() == 0 and repl.count() > 0
+    result = jobs.run_day(spark, t, day, out, on_error="warn", lake_dir=lake)
+    assert result.replenishment.count() == repl.count()
