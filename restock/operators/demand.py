@@ -395,3 +395,62 @@ def stock_from_rows(rows: DataFrame) -> DataFrame:
     return (rows.where(F.col(DATE_KEY).isNotNull() & F.col("sku").isNotNull())
             .groupBy(DATE_KEY, "sku")
             .agg(F.coalesce(F.sum("quantity_on_hand"), F.lit(0)).cast("bigint").alias("available_stock")))
+
+
+def late_order_lines(pos_orders: DataFrame) -> DataFrame:
+    """Per business date, item lines whose own event date is earlier than their file's date.
+
+    Late lines make the demand of an earlier event date change after that date
+    was processed; the count and units per day of lateness show how much.
+    """
+    lines = (pos_orders
+             .select(order_file_date(F.col("source_file")).alias(DATE_KEY), event_date(F.col("timestamp")).alias("_event"),
+                     "items")
+             .where(F.col(DATE_KEY).isNotNull() & F.col("_event").isNotNull() & (F.col("_event") < F.col(DATE_KEY)))
+             .select(DATE_KEY, F.datediff(F.col(DATE_KEY), F.col("_event")).alias("days_late"),
+                     F.inline(F.transform("items", lambda i: F.struct(i["quantity"].alias("quantity"))))))
+    return lines.groupBy(DATE_KEY, "days_late").agg(
+        F.count(F.lit(1)).alias("late_lines"),
+        F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("late_units"))
+
+
+def stock_cover(pos_orders: DataFrame, stock: DataFrame, products: DataFrame, rules: DataFrame,
+                suppliers: DataFrame, days: int = 7) -> DataFrame:
+    """Days of stock cover per business date, SKU and rule, against the supplier's lead time.
+
+    Cover is the day's stock over the mean daily demand of the trailing
+    ``days`` days (days without demand count 0). A line is at risk when its
+    cover is shorter than the lead time, so stock runs out before an order
+    placed today arrives. SKUs with no trailing demand have no cover figure.
+    """
+    trailing = trailing_demand(pos_orders, days).where(F.col("demand_7d") > 0)
+    master = sku_master(products, rules, suppliers).select("sku", "rule_id", "supplier_id", "lead_time_days")
+    avg_daily = (F.col("demand_7d").cast("double") / days)
+    return (trailing.join(stock_by_sku(stock), [DATE_KEY, "sku"], "left")
+            .join(master, "sku", "inner")
+            .select(DATE_KEY, "sku", "rule_id", "supplier_id",
+                    F.coalesce("available_stock", F.lit(0)).cast("bigint").alias("available_stock"),
+                    avg_daily.alias("avg_daily_demand"),
+                    (F.coalesce("available_stock", F.lit(0)).cast("double") / avg_daily).alias("days_of_cover"),
+                    "lead_time_days")
+            .withColumn("at_risk", F.col("days_of_cover") < F.col("lead_time_days")))
+
+
+LATE_ORDER_LINES_SQL = f"""
+  SELECT business_date, datediff('day', event_date, business_date)::INTEGER AS days_late, count(*) AS late_lines,
+         coalesce(sum(quantity), 0)::BIGINT AS late_units
+  FROM (SELECT business_date, quantity,
+               CASE WHEN regexp_matches(substr(timestamp, 1, 10), '^\\d{{4}}-\\d{{2}}-\\d{{2}}$')
+                    THEN try_cast(substr(timestamp, 1, 10) AS DATE) END AS event_date
+        FROM ({_ORDER_ITEMS_SQL}))
+  WHERE business_date IS NOT NULL AND event_date IS NOT NULL AND event_date < business_date GROUP BY ALL
+"""
+
+STOCK_COVER_SQL = f"""
+  SELECT t.business_date, t.sku, m.rule_id, m.supplier_id, coalesce(s.available_stock, 0)::BIGINT AS available_stock,
+         t.demand_7d / 7.0 AS avg_daily_demand, coalesce(s.available_stock, 0) / (t.demand_7d / 7.0) AS days_of_cover,
+         m.lead_time_days, coalesce(s.available_stock, 0) / (t.demand_7d / 7.0) < m.lead_time_days AS at_risk
+  FROM ({_TRAILING_SQL}) t LEFT JOIN ({_STOCK_SQL}) s USING (business_date, sku)
+  JOIN ({_MASTER_SQL}) m ON m.sku = t.sku
+  WHERE t.demand_7d > 0
+"""

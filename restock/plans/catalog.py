@@ -352,3 +352,13 @@ def replenishment_backfill(spark: SparkSession, base: str, as_of: str | None = N
     stock = t.stock.where(stock_file_date(F.col("source_file")).between(start, end))
     repl = dm.replenishment(orders, stock, t.products, t.replenishment_rules, t.suppliers)
     return jb.backfill_report(repl, t.pos_orders, spark, start, end)
+
+
+# Further demand monitoring.
+
+def late_order_lines(spark: SparkSession, base: str) -> DataFrame:
+    return dm.late_order_lines(_t(spark, base).pos_orders)
+
+
+def stock_cover(spark: SparkSession, base: str) -> DataFrame:
+    return dm.stock_cover(*_repl_inputs(_t(spark, base)))
