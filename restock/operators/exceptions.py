@@ -426,3 +426,22 @@ DOCUMENTED_EXCEPTIONS_SQL = _WITH_REPL + """
   UNION ALL SELECT business_date, sku, rule_id, 'DEMAND_STOCK_GAP', 'MEDIUM', total_demand::DOUBLE
   FROM lines WHERE total_demand > 5 * available_stock
 """
+
+
+def exception_report(summary: DataFrame, exceptions: DataFrame, generated_at: Column | None = None) -> DataFrame:
+    """The nested exception report of each business date: date, run time, version, summary and ordered alerts.
+
+    A report holds all alerts of its date in one row, so it is meant for
+    delivery of a day's report; the flat, numbered exception list stays the
+    table to query at scale.
+    """
+    from restock.config import PIPELINE_VERSION
+    stamp = generated_at if generated_at is not None else F.current_timestamp()
+    fields = [c for c in EXCEPTION_LIST_COLUMNS if c != DATE_KEY]
+    alerts = exceptions.groupBy(DATE_KEY).agg(F.array_sort(F.collect_list(F.struct(*fields))).alias("exceptions"))
+    counts = [c for c in summary.columns if c != DATE_KEY]
+    return (summary.join(alerts, DATE_KEY, "left")
+            .select(F.col(DATE_KEY).alias("report_date"), stamp.cast("timestamp").alias("generated_at"),
+                    F.lit(PIPELINE_VERSION).alias("pipeline_version"),
+                    F.struct(*counts).alias("summary"),
+                    F.coalesce("exceptions", F.array().cast(alerts.schema["exceptions"].dataType)).alias("exceptions")))

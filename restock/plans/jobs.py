@@ -85,8 +85,10 @@ def write_day_outputs(spark: SparkSession, repl: DataFrame, days: list[dt.date],
     exceptions = ex.exception_list(repl)
     write_dates(exceptions, os.path.join(out_dir, "exceptions"), days)
     summary = ex.exception_summary(repl)
-    write_dates(summary, os.path.join(out_dir, "exception_report"), days, fmt="json")
     written_exceptions = spark.read.parquet(os.path.join(out_dir, "exceptions"))
+    report = ex.exception_report(summary, _on_day(written_exceptions, F.col(DATE_KEY), days), generated_at)
+    write_dates(report.withColumn(DATE_KEY, F.col("report_date")), os.path.join(out_dir, "exception_report"), days,
+                fmt="json", options={"ignoreNullFields": "false"})
     digest = ex.exception_digest(summary, _on_day(written_exceptions, F.col(DATE_KEY), days))
     write_dates(digest.orderBy("line_number").select(DATE_KEY, "line"), os.path.join(out_dir, "exception_digest"),
                 days, fmt="text")

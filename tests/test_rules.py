@@ -150,3 +150,12 @@ def test_exported_plus_at_risk_units_equal_ordered(spark, small_dir):
     exported = pu.po_headers(repl).agg(F.sum("total_units")).collect()[0][0]
     at_risk = ex.alerts_for(repl, "MISSING_SUPPLIER").agg(F.sum("order_quantity_at_risk")).collect()[0][0] or 0
     assert exported + at_risk == total
+
+
+def test_exception_report_holds_the_ordered_list(spark):
+    df = _alert_lines(spark, [("a", 3500, 100, 3400, 6000, None), ("b", 2500, 900, 1600, 1600, "x")])
+    listed = ex.exception_list(df)
+    report = ex.exception_report(ex.exception_summary(df), listed, F.lit("2026-03-03 06:00:00")).collect()[0]
+    assert report["report_date"] == D and report["pipeline_version"] == "1.0"
+    assert [e["position"] for e in report["exceptions"]] == list(range(1, listed.count() + 1))
+    assert report["summary"]["total_exceptions"] == len(report["exceptions"])
