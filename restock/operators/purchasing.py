@@ -156,6 +156,16 @@ def po_documents(repl: DataFrame, generated_at: Column | None = None,
              "status", "priority", "items", "summary", "metadata")
 
 
+def document_name(supplier_name: Column, date: Column) -> Column:
+    """File name of a purchase order: the supplier name with spaces as '_' and '/' as '-', then the date.
+
+    Names can repeat across suppliers, so documents are filed by supplier id
+    and this name travels inside the document.
+    """
+    return F.concat(F.translate(supplier_name, " /", "_-"), F.lit("_"), F.date_format(date, "yyyy-MM-dd"),
+                    F.lit(".json"))
+
+
 def export_summary(headers: DataFrame) -> DataFrame:
     """Per business date one line per exported order plus a grand total line."""
     per_supplier = headers.select(

@@ -79,7 +79,8 @@ def quality_gate(spark: SparkSession, t: Tables, day: dt.date, out_dir: str) ->
 def write_day_outputs(spark: SparkSession, repl: DataFrame, days: list[dt.date], out_dir: str,
                       generated_at: Column | None = None) -> dict:
     """Purchase orders, exceptions, the exception report and the run summary of the given days."""
-    docs = pu.po_documents(repl, generated_at)
+    docs = pu.po_documents(repl, generated_at).withColumn("document_name", pu.document_name(
+        F.col("supplier_name"), F.col(DATE_KEY)))
     write_dates(docs, os.path.join(out_dir, "purchase_orders"), days, fmt="json", sub_partition="supplier_id",
                 options={"encoding": "UTF-8", "ignoreNullFields": "false"})
     exceptions = ex.exception_list(repl)

@@ -159,3 +159,8 @@ def test_exception_report_holds_the_ordered_list(spark):
     assert report["report_date"] == D and report["pipeline_version"] == "1.0"
     assert [e["position"] for e in report["exceptions"]] == list(range(1, listed.count() + 1))
     assert report["summary"]["total_exceptions"] == len(report["exceptions"])
+
+
+def test_document_name(spark):
+    row = spark.range(1).select(pu.document_name(F.lit("Vale & Sons/North"), F.lit(D)).alias("n")).first()
+    assert row["n"] == "Vale_&_Sons-North_2026-03-02.json"
