@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from restock.functions.dates import order_file_date, stock_file_date
+from restock.operators.demand import item_fields
 from restock.operators.ordering import top_within
 
 DATE_KEY = "business_date"
@@ -18,8 +19,7 @@ DATE_KEY = "business_date"
 def top_skus_by_demand(pos_orders: DataFrame, k: int = 10) -> DataFrame:
     """Per business date, the k SKUs with most units sold and how many stores sold them."""
     lines = pos_orders.select(order_file_date(F.col("source_file")).alias(DATE_KEY), "pos_id",
-                              F.inline(F.transform("items", lambda i: F.struct(i["sku"].alias("sku"),
-                                                                               i["quantity"].alias("quantity")))))
+                              F.inline(item_fields("sku", "quantity")))
     per_sku = (lines.where(F.col(DATE_KEY).isNotNull() & F.col("sku").isNotNull())
                .groupBy(DATE_KEY, "sku")
                .agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("total_quantity"),

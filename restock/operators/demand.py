@@ -45,14 +45,22 @@ def order_lines(pos_orders: DataFrame) -> DataFrame:
     )
 
 
+def item_fields(*names: str) -> Column:
+    """The named fields of every order item, as an array of structs.
+
+    Extracting ``items.<field>`` arrays lets the Parquet scan read only those
+    nested fields instead of whole items.
+    """
+    return F.arrays_zip(*[F.col(f"items.{n}").alias(n) for n in names])
+
+
 def _item_quantities(pos_orders: DataFrame) -> DataFrame:
     """(business_date, sku, quantity) for every item line; the narrowest demand input."""
     return (
         pos_orders
         .select(order_file_date(F.col("source_file")).alias(DATE_KEY), "items")
         .where(F.col(DATE_KEY).isNotNull())
-        .select(DATE_KEY, F.inline(F.transform("items", lambda i: F.struct(i["sku"].alias("sku"),
-                                                                           i["quantity"].alias("quantity")))))
+        .select(DATE_KEY, F.inline(item_fields("sku", "quantity")))
     )
 
 
@@ -192,8 +200,7 @@ def daily_demand(pos_orders: DataFrame) -> DataFrame:
     return (
         pos_orders
         .select(event_date(F.col("timestamp")).alias("event_date"),
-                F.inline(F.transform("items", lambda i: F.struct(i["sku"].alias("sku"),
-                                                                 i["quantity"].alias("quantity")))))
+                F.inline(item_fields("sku", "quantity")))
         .where(F.col("event_date").isNotNull() & F.col("sku").isNotNull())
         .groupBy("event_date", "sku")
         .agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("total_demand"))
@@ -408,7 +415,7 @@ def late_order_lines(pos_orders: DataFrame) -> DataFrame:
                      "items")
              .where(F.col(DATE_KEY).isNotNull() & F.col("_event").isNotNull() & (F.col("_event") < F.col(DATE_KEY)))
              .select(DATE_KEY, F.datediff(F.col(DATE_KEY), F.col("_event")).alias("days_late"),
-                     F.inline(F.transform("items", lambda i: F.struct(i["quantity"].alias("quantity"))))))
+                     F.inline(item_fields("quantity"))))
     return lines.groupBy(DATE_KEY, "days_late").agg(
         F.count(F.lit(1)).alias("late_lines"),
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("late_units"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from restock.functions.dates import order_file_date, stock_file_date
+from restock.operators.demand import item_fields
 
 DATE_KEY = "business_date"
 
@@ -14,7 +15,7 @@ def _lines_outer(pos_orders: DataFrame) -> DataFrame:
     """Every item line, plus one line-less row for orders without items, so order-level counts survive."""
     return (pos_orders
             .select(order_file_date(F.col("source_file")).alias(DATE_KEY), "order_id", "pos_id",
-                    F.posexplode_outer("items").alias("_pos", "_item"))
+                    F.posexplode_outer(item_fields("sku", "quantity")).alias("_pos", "_item"))
             .where(F.col(DATE_KEY).isNotNull())
             .select(DATE_KEY, "order_id", "pos_id", "_pos", F.col("_item.sku").alias("sku"),
                     F.col("_item.quantity").alias("quantity")))

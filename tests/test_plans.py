@@ -24,9 +24,9 @@ def test_no_python_in_plan(spark, small_dir, name):
         assert python_node not in plan
 
 
-def test_demand_reads_only_two_order_columns(spark, small_dir):
+def test_demand_reads_only_the_needed_order_fields(spark, small_dir):
     plan = _plan(catalog.demand_by_sku(spark, small_dir))
-    assert "ReadSchema: struct<source_file:string,items:array<struct<sku:string,quantity:bigint" in plan
+    assert "ReadSchema: struct<source_file:string,items:array<struct<sku:string,quantity:bigint>>>" in plan
     assert "order_id" not in plan.split("ReadSchema")[1].split("\n")[0]
 
 
