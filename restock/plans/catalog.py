@@ -19,6 +19,7 @@ from restock.operators import purchasing as pu
 from restock.operators import quality as qa
 from restock.functions.dates import order_file_date, stock_file_date
 from restock.plans import jobs as jb
+from restock.session import checkpoint_dir
 from restock.sources import feeds as fd
 from restock.sources.tables import Tables
 
@@ -195,9 +196,15 @@ def exception_summary(spark: SparkSession, base: str) -> DataFrame:
     return ex.exception_summary(_repl(_t(spark, base)))
 
 
+def _materialised(df: DataFrame) -> DataFrame:
+    """``df`` written once to the checkpoint folder, for plans that read it several times."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def exception_digest(spark: SparkSession, base: str) -> DataFrame:
     """Plain-text digest of each date's alerts."""
-    repl = _repl(_t(spark, base))
+    repl = _materialised(_repl(_t(spark, base)))
     return ex.exception_digest(ex.exception_summary(repl), ex.exception_list(repl))
 
 
@@ -210,8 +217,10 @@ def documented_exceptions(spark: SparkSession, base: str) -> DataFrame:
 def exception_context(spark: SparkSession, base: str) -> DataFrame:
     """Each alert with a report id, percentage over threshold and weekly demand against normal."""
     t = _t(spark, base)
-    return ex.exception_context(ex.exception_list(_repl(t)), dm.demand_by_sku(t.pos_orders),
-                                dm.first_business_date(t.pos_orders))
+    demand = _materialised(dm.demand_by_sku(t.pos_orders))
+    repl = dm.replenishment_from(demand, dm.stock_by_sku(t.stock),
+                                 dm.sku_master(t.products, t.replenishment_rules, t.suppliers))
+    return ex.exception_context(ex.exception_list(repl), demand, dm.first_business_date(t.pos_orders))
 
 
 # Analytical queries.
