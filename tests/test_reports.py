@@ -92,3 +92,13 @@ def test_digest_lists_summary_then_critical_and_high(spark, small_dir):
     for r in per_date.join(urgent, "business_date", "left").collect():
         assert r["n"] == r["last"]                          # lines are numbered 1..n without gaps
         assert r["n"] - (r["count"] or 0) >= 4              # the summary lines come first
+
+
+def test_exception_report_matches_list_and_summary(spark, small_dir):
+    reports = catalog.exception_report(spark, small_dir, "2026-04-06 06:00:00").collect()
+    listed = catalog.exception_list(spark, small_dir).groupBy("business_date").count().collect()
+    counts = {r["business_date"]: r["count"] for r in listed}
+    for r in reports:
+        assert len(r["exceptions"]) == counts.get(r["report_date"], 0) == r["summary"]["total_exceptions"]
+        assert [e["position"] for e in r["exceptions"]] == list(range(1, len(r["exceptions"]) + 1))
+        assert r["generated_at"] == dt.datetime(2026, 4, 6, 6, 0)
