@@ -135,3 +135,26 @@ def test_daily_run_from_the_landed_lake_prunes_to_its_day(spark, small_dir):
     assert repl.exceptAll(want).count() == 0 and want.exceptAll(repl).count() == 0 and repl.count() > 0
     result = jobs.run_day(spark, t, day, out, on_error="warn", lake_dir=lake)
     assert result.replenishment.count() == repl.count()
+
+
+def test_intake_retries_failed_files_and_skips_done_ones(spark):
+    listing, ledger, ckpt = _out(), os.path.join(_out(), "ledger"), os.path.join(_out(), "ckpt")
+    when = dt.datetime(2026, 4, 6, 22, 0)
+    files = [("/lake/raw/orders/pos_1_2026-04-06.json", 10, when), ("/lake/raw/orders/pos_2_2026-04-06.json", 12, when),
+             ("/lake/raw/stock/wh_1_2026-04-06.csv", 5, when), ("/lake/raw/orders/notes.txt", 3, when)]
+    spark.createDataFrame(files, "path string, length bigint, modification_time timestamp") \
+        .write.mode("append").parquet(listing)
+    earlier = [("/lake/raw/orders/pos_1_2026-04-06.json", when, "FAILED", None),
+               ("/lake/raw/orders/pos_2_2026-04-06.json", when, "OK", 12)]
+    spark.createDataFrame(earlier, "path string, processed_at timestamp, status string, rows_read bigint") \
+        .write.mode("append").parquet(ledger)
+    seen = []
+
+    def process(pending):
+        seen.extend(r["path"] for r in pending.collect())
+        return pending.select("path", F.lit("OK").alias("status"), F.lit(1).cast("bigint").alias("rows_read"))
+
+    start_intake(spark, listing, ledger, ckpt, process=process).awaitTermination()
+    assert sorted(seen) == ["/lake/raw/orders/pos_1_2026-04-06.json", "/lake/raw/stock/wh_1_2026-04-06.csv"]
+    ok = read_ledger(spark, ledger).where("status = 'OK'").select("path").distinct().count()
+    assert ok == 3
