@@ -168,15 +168,15 @@ def backfill_report(repl: DataFrame, pos_orders: DataFrame, spark: SparkSession,
                     *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts]))
 
 
-def backfill(spark: SparkSession, t: Tables, as_of: dt.date, days: int, out_dir: str,
-             generated_at: Column | None = None) -> DataFrame:
-    """Recompute and replace the outputs of each of the ``days`` dates before ``as_of``; report per date.
+def recompute(spark: SparkSession, t: Tables, dates: list[dt.date], out_dir: str,
+              generated_at: Column | None = None) -> DataFrame:
+    """Recompute and replace the outputs of the given dates from their whole input; report per date.
 
     All dates are computed in one plan and written date by date; a date whose
     writes fail is reported as failed and the others go on. No input
     validation is done.
     """
-    dates = backfill_days(as_of, days)
+    dates = sorted(dates)
     repl_root = os.path.join(out_dir, "replenishment")
     write_dates(dm.replenishment(*day_inputs(t, dates)), repl_root, dates)
     repl = spark.read.parquet(repl_root).where(F.col(DATE_KEY).isin([str(d) for d in dates])) \
@@ -190,12 +190,31 @@ def backfill(spark: SparkSession, t: Tables, as_of: dt.date, days: int, out_dir:
             failed.append(str(d))
     report = backfill_report(repl, t.pos_orders, spark, F.lit(str(dates[0])).cast("date"),
                              F.lit(str(dates[-1])).cast("date"))
+    report = report.where(F.col(DATE_KEY).isin([F.lit(str(d)).cast("date") for d in dates]))
     if failed:
         report = report.withColumn("status", F.when(F.col(DATE_KEY).cast("string").isin(failed), "failed")
                                    .otherwise(F.col("status")))
     return report
 
 
+def backfill(spark: SparkSession, t: Tables, as_of: dt.date, days: int, out_dir: str,
+             generated_at: Column | None = None) -> DataFrame:
+    """Recompute and replace the outputs of each of the ``days`` dates before ``as_of``; report per date."""
+    return recompute(spark, t, backfill_days(as_of, days), out_dir, generated_at)
+
+
+def restate(spark: SparkSession, t: Tables, out_dir: str, generated_at: Column | None = None) -> DataFrame | None:
+    """Recompute every business date whose input files changed after they were last processed.
+
+    Each listed date is recomputed from all of its input, not from the changed
+    files alone. The list of dates is small (one row per date) and is read on
+    the driver to plan the writes. Returns None when nothing is stale.
+    """
+    from restock.operators.lifecycle import restatement_dates
+    stale = [r[DATE_KEY] for r in restatement_dates(t.lake_files, t.ingest_ledger).select(DATE_KEY).collect()]
+    return recompute(spark, t, stale, out_dir, generated_at) if stale else None
+
+
 # Reference SQL (DuckDB) for the rows the daily run and the backfill return.
 def _job_sql():
     from restock.operators.demand import REPLENISHMENT_SQL

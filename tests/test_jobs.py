@@ -158,3 +158,27 @@ def test_intake_retries_failed_files_and_skips_done_ones(spark):
     assert sorted(seen) == ["/lake/raw/orders/pos_1_2026-04-06.json", "/lake/raw/stock/wh_1_2026-04-06.csv"]
     ok = read_ledger(spark, ledger).where("status = 'OK'").select("path").distinct().count()
     assert ok == 3
+
+
+def test_restate_recomputes_exactly_the_stale_dates(spark, small_dir):
+    out = _out()
+    t = Tables(spark, small_dir)
+    when = dt.datetime(2026, 4, 6, 22, 0)
+    # A made-up listing and ledger: one file changed after processing, one never processed, one up to date.
+    t._cache["lake_files"] = spark.createDataFrame([
+        ("/lake/raw/orders/pos_1_2026-04-04.json", 10, when),
+        ("/lake/raw/stock/wh_1_2026-04-05.csv", 10, when),
+        ("/lake/processed/orders/2026-04-03/pos_1_2026-04-03.json", 10, when),
+    ], "path string, length bigint, modification_time timestamp")
+    t._cache["ingest_ledger"] = spark.createDataFrame([
+        ("/lake/raw/orders/pos_1_2026-04-04.json", when - dt.timedelta(hours=1), "OK", 5),
+        ("/lake/processed/orders/2026-04-03/pos_1_2026-04-03.json", when + dt.timedelta(hours=1), "OK", 5),
+    ], "path string, processed_at timestamp, status string, rows_read bigint")
+    report = {r["business_date"]: r for r in jobs.restate(spark, t, out).collect()}
+    assert set(report) == {dt.date(2026, 4, 4), dt.date(2026, 4, 5)}
+    for d, r in report.items():
+        single = catalog.daily_replenishment_run(spark, small_dir, str(d))
+        assert r["status"] == "ok" and r["replenishment_rows"] == single.count()
+    written = {r[0] for r in spark.read.parquet(os.path.join(out, "run_summary")).select("business_date")
+               .distinct().collect()}
+    assert written == set(report)
