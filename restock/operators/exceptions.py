@@ -181,8 +181,8 @@ def exception_list(repl: DataFrame, limits: Thresholds = DEFAULT) -> DataFrame:
     order = [_severity_rank(F.col("severity")).asc(), _type_rank(F.col("type")).asc(),
              F.col("_line_demand").desc(), F.col("sku").asc(), F.col("supplier_id").asc_nulls_last(),
              F.col("rule_id").asc_nulls_last()]
-    return number_within(exception_candidates(repl, limits), [DATE_KEY], order, "position").select(
-        *EXCEPTION_LIST_COLUMNS)
+    numbered = number_within(exception_candidates(repl, limits), [DATE_KEY], order, "position")
+    return numbered.withColumn("position", F.col("position").cast("int")).select(*EXCEPTION_LIST_COLUMNS)
 
 
 def exception_summary(repl: DataFrame, limits: Thresholds = DEFAULT) -> DataFrame:

@@ -2,10 +2,11 @@
 
 ``number_within`` gives each row its 1-based position inside its group without
 sending a whole group to one task: rows are range-partitioned on the group and
-sort keys, numbered inside each (partition, group) piece, and each piece is
-shifted by the row count of the same group in earlier partitions. A hot group
-is therefore spread over as many tasks as its size needs. The pieces and their
-local numbers are checkpointed once to the session's checkpoint folder before
+sort keys and sorted there, and each (partition, group) piece is shifted by the
+row count of the same group in earlier partitions. Without group columns the
+whole table is numbered. A hot group
+is therefore spread over as many tasks as its size needs. The sorted partitions
+are checkpointed once to the session's checkpoint folder before
 the counts are taken: range bounds come from sampling, so the counts and the
 rows must come from the same materialised partitioning. The order must end on
 a unique key so that the numbering is deterministic.
@@ -28,24 +29,23 @@ def number_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[Colu
                   partitions: int | None = None) -> DataFrame:
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    groups = [F.col(c) for c in group_cols]
-    ranged = (df.repartitionByRange(n, *[g.asc_nulls_first() for g in groups], *order)
-              .withColumn("_piece", F.spark_partition_id()))
+    keys = [*[F.col(c).asc_nulls_first() for c in group_cols], *order]
     checkpoint_dir(spark)
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_piece", *group_cols).orderBy(*order))).checkpoint()
+    # The id holds the partition in its high bits and the position in the sorted partition in the low 33.
+    placed = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+              .withColumn("_at", F.monotonically_increasing_id()).withColumn("_piece", F.shiftright("_at", 33))
+              .checkpoint())
     before = Window.partitionBy(*group_cols).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        local.groupBy("_piece", *group_cols).agg(F.count(F.lit(1)).alias("_rows"))
-        .withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
-        .drop("_rows")
+    pieces = (
+        placed.groupBy("_piece", *group_cols).agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+        .withColumn("_shift", F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_first") + 1)
     )
-    o = offsets.select(*[F.col(c).alias(f"_o_{c}") for c in ["_piece", *group_cols]], "_offset")
-    on = [local[c].eqNullSafe(o[f"_o_{c}"]) for c in ["_piece", *group_cols]]
+    o = pieces.select(*[F.col(c).alias(f"_o_{c}") for c in ["_piece", *group_cols]], "_shift")
+    on = [placed[c].eqNullSafe(o[f"_o_{c}"]) for c in ["_piece", *group_cols]]
     return (
-        local.join(o, on, "inner")
-        .withColumn(name, (F.col("_local") + F.col("_offset")).cast("int"))
-        .drop("_piece", "_local", "_offset", *[f"_o_{c}" for c in ["_piece", *group_cols]])
+        placed.join(o, on, "inner")
+        .withColumn(name, F.col("_at") + F.col("_shift"))
+        .drop("_piece", "_at", "_shift", *[f"_o_{c}" for c in ["_piece", *group_cols]])
     )
 
 

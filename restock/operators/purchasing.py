@@ -74,7 +74,7 @@ def numbered_lines(repl: DataFrame) -> DataFrame:
     numbered = number_within(orderable(repl), [DATE_KEY, "supplier_id"],
                              [F.col("sku").asc(), F.col("rule_id").asc_nulls_last()], "line_number")
     return numbered.select(
-        DATE_KEY, "supplier_id", "line_number", "sku", "product_name", "category",
+        DATE_KEY, "supplier_id", F.col("line_number").cast("int"), "sku", "product_name", "category",
         F.col("order_quantity").alias("quantity_ordered"), F.col("cases_needed").alias("cases"), "case_size",
         F.col("net_demand").cast("double").alias("net_demand"),
         F.col("available_stock").cast("double").alias("available_stock"),
