@@ -22,7 +22,7 @@ from restock.llm.frames import join_lookup, unboxed
 from restock.session import checkpoint_dir
 
 BINS = 4096
-PASSES = 4
+PASSES = 6
 WORD = r"[^\x20\x09-\x0D]+"
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from restock.llm import decontamination, exact_dedup, language_id, line_dedup, mixing, sharding, url_filter
+from restock.llm import decontamination, exact_dedup, language_id, line_dedup, mixing, ngram_join, sharding, toxicity, url_filter
 from restock.llm.frames import lower_ascii
 from restock.llm.url_filter import ALLOW, BLOCK, UrlRule
 from restock.sources.tables import table_path
@@ -74,3 +74,16 @@ def documents_without_repeated_runs(spark: SparkSession, base: str) -> DataFrame
     """Every document without the line runs that an earlier document holds."""
     docs = _table(spark, base, "documents").select("doc_id", "text")
     return line_dedup.remove_repeated_runs(docs)
+
+
+def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
+    """The probabilities of the label categories for every document, and whether it counts as toxic."""
+    docs = _table(spark, base, "documents").select("doc_id", "text")
+    chain = toxicity.train_chain(docs, _table(spark, base, "labels"), {"low_quality": F.col("quality") == 0, "toxic": F.col("toxic") == 1})
+    return toxicity.score_toxicity(docs, chain).drop("text")
+
+
+def similar_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every document with its group of documents that share at least 85% of their word 4-grams."""
+    docs = _table(spark, base, "documents").select("doc_id", "text")
+    return ngram_join.link_similar(docs)

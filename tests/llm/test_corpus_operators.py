@@ -232,3 +232,63 @@ def test_repeated_runs_of_odd_rows(spark):
     got = line_dedup.remove_repeated_runs(docs).toPandas()
     assert len(got) == docs.count() and got["text"].isna().sum() == 1 and (got["removed_lines"] > 0).sum() == 1
     assert line_dedup.remove_repeated_runs(docs.limit(0)).count() == 0
+
+
+def plain_components(docs, percent=85):
+    sets, ids = {}, {}
+    for doc_id, text in docs:
+        w = [x for x in re.split(r"[\x20\x09-\x0D]+", lower(text)) if x]
+        sets[doc_id] = {tuple(w[i:i + 4]) for i in range(max(1, len(w) - 3))} if w else set()
+        ids[doc_id] = doc_id
+    def root(x):
+        while ids[x] != x:
+            x = ids[x]
+        return x
+    postings = defaultdict(list)
+    for d, s in sets.items():
+        for g in s:
+            postings[g].append(d)
+    for a, b in {(a, b) for p in postings.values() for a in p for b in p if a < b}:
+        if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+            x, y = sorted((root(a), root(b)))
+            ids[y] = x
+    return {d: (len(s), root(d)) for d, s in sets.items()}
+
+
+def test_similar_documents(spark, small_dir, documents):
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in queries.similar_documents(spark, small_dir).collect()}
+    assert got == plain_components(zip(documents["doc_id"], documents["text"]))
+
+
+def test_similar_texts_near_the_limit(spark):
+    rng = np.random.default_rng(5)
+    base = [[f"t{rng.integers(10 ** 6)}" for _ in range(120)] for _ in range(4)]
+    docs = [(100, None), (101, ""), (102, "one two"), (103, "ONE  two"), (104, "one two three"), (105, " \n")]
+    for i in range(90):  # chains of edits, so that similar neighbours lead to dissimilar ends
+        words = base[i % 4]
+        for _ in range(rng.integers(1, 4)):
+            words[rng.integers(len(words))] = f"e{rng.integers(10 ** 6)}"
+        docs.append((i, " ".join(words)))
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    from restock.llm import ngram_join
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in ngram_join.link_similar(df).collect()}
+    assert got == plain_components(docs)
+    odd = ngram_join.link_similar(odd_docs(spark)).toPandas()
+    assert len(odd) == len(ODD_TEXTS) + 2 and set(odd["row"]) == {"kept"}
+    assert ngram_join.link_similar(df.limit(0)).count() == 0
+
+
+def test_toxicity_chain(spark, small_dir):
+    from restock.llm import toxicity
+    base = os.path.join(os.path.dirname(small_dir), "sf0.1")
+    docs, labels = [spark.read.parquet(os.path.join(base, f"{t}.parquet")) for t in ("documents", "labels")]
+    learnt, unseen = labels.where("doc_id % 4 > 0"), labels.where("doc_id % 4 = 0")
+    categories = {"low_quality": F.col("quality") == 0, "toxic": F.col("toxic") == 1}
+    chain = toxicity.train_chain(docs, learnt, categories)
+    got = toxicity.score_toxicity(docs.select("doc_id", "text"), chain).join(unseen.withColumnRenamed("toxic", "truth"), "doc_id").toPandas()
+    assert got.loc[got["truth"] == 1, "toxic"].mean() > 0.9 and got.loc[got["truth"] == 0, "toxic"].mean() < 0.01
+    odd = odd_docs(spark)
+    judged = toxicity.score_toxicity(odd, chain).toPandas()
+    assert len(judged) == odd.count() and not judged["toxic"].any()
+    nothing = toxicity.train_chain(docs, labels.limit(0), categories)
+    assert not toxicity.score_toxicity(odd, nothing).toPandas()["toxic"].any()
