@@ -34,6 +34,11 @@ def lower_ascii(text: Column) -> Column:
 BROADCAST_ROWS = 100_000
 
 
+def small(lookup: DataFrame) -> DataFrame:
+    """A materialised table, marked for broadcasting only if it is counted to be small."""
+    return F.broadcast(lookup) if lookup.count() <= BROADCAST_ROWS else lookup
+
+
 def join_lookup(df: DataFrame, lookup: DataFrame, on: Column) -> DataFrame:
-    """Inner join with a materialised table that is usually tiny; it is broadcast only when counted to be."""
-    return df.join(F.broadcast(lookup) if lookup.count() <= BROADCAST_ROWS else lookup, on)
+    """Inner join with a materialised table that is usually tiny."""
+    return df.join(small(lookup), on)

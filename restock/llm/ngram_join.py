@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from restock.llm.frames import join_lookup, unboxed
+from restock.llm.frames import join_lookup, small, unboxed
 from restock.session import checkpoint_dir
 
 WORDS = 4
@@ -207,3 +207,15 @@ def link_similar(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", wo
     smallest = grouped.where("group IS NOT NULL").groupBy(F.col("group").alias("g")).agg(F.min("id").alias("component"))
     out = grouped.join(smallest, F.col("group") == F.col("g"), "left")
     return unboxed(out, names, n_shingles=F.col("size"), component_id=F.coalesce("component", "id"))
+
+
+def keep_one_of_each_group(docs: DataFrame, text: str = "text", **options) -> DataFrame:
+    """The documents without the further members of each group of linked ones, with their columns as they are.
+
+    ``docs`` must come from a scan of files, which deals out the same rows to the same tasks each time:
+    rows are told apart by where they are read, so null and repeated ids do no harm.
+    """
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.monotonically_increasing_id().alias("number"))
+    groups = link_similar(rows.select("number", F.col("row").getField(text).alias("text")), doc_id="number", **options)
+    further = groups.where("number != component_id").select("number").checkpoint()
+    return unboxed(rows.join(small(further), "number", "left_anti"), docs.columns)

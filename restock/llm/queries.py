@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restock.llm import decontamination, exact_dedup, language_id, line_dedup, mixing, ngram_join, sharding, toxicity, url_filter
+from restock.llm import personal_data as pii
 from restock.llm.frames import lower_ascii
 from restock.llm.url_filter import ALLOW, BLOCK, UrlRule
 from restock.sources.tables import table_path
@@ -13,6 +14,8 @@ from restock.sources.tables import table_path
 SHARDS = 40
 URL_RULES = [UrlRule("org/", ALLOW), UrlRule("example.org/es/", BLOCK), UrlRule("example.org/en/1", BLOCK),
              UrlRule("com/fr/", ALLOW), UrlRule("com/de/", BLOCK)]
+#: What the toxicity chain learns from the labels, in this order.
+TOXICITY_CATEGORIES = {"low_quality": "quality = 0", "toxic": "toxic = 1"}
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -79,7 +82,7 @@ def documents_without_repeated_runs(spark: SparkSession, base: str) -> DataFrame
 def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
     """The probabilities of the label categories for every document, and whether it counts as toxic."""
     docs = _table(spark, base, "documents").select("doc_id", "text")
-    chain = toxicity.train_chain(docs, _table(spark, base, "labels"), {"low_quality": F.col("quality") == 0, "toxic": F.col("toxic") == 1})
+    chain = toxicity.train_chain(docs, _table(spark, base, "labels"), TOXICITY_CATEGORIES)
     return toxicity.score_toxicity(docs, chain).drop("text")
 
 
@@ -87,3 +90,11 @@ def similar_documents(spark: SparkSession, base: str) -> DataFrame:
     """Every document with its group of documents that share at least 85% of their word 4-grams."""
     docs = _table(spark, base, "documents").select("doc_id", "text")
     return ngram_join.link_similar(docs)
+
+
+def personal_data(spark: SparkSession, base: str) -> DataFrame:
+    """Where every document holds personal data, and how often each certain kind occurs."""
+    found = pii.find_personal_data(_table(spark, base, "documents").select("doc_id", "text"))
+    certain = F.filter("spans", lambda s: s["certain"])
+    return found.select("doc_id", *[pii.count_certain(F.col("spans"), k).alias(f"n_{k}") for k in pii.STRICT],
+                        F.sha2(pii.spans_text(certain), 256).alias("base_sha256"), pii.spans_text(F.col("spans")).alias("spans"))

@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from restock.llm.decontamination import NORMALISED
@@ -137,9 +137,9 @@ def _best_threshold(chance: np.ndarray, truth: np.ndarray) -> float:
     return float((chance[order][best] + below) / 2)
 
 
-def train_chain(docs: DataFrame, labels: DataFrame, categories: dict[str, Column], text: str = "text",
+def train_chain(docs: DataFrame, labels: DataFrame, categories: dict[str, str], text: str = "text",
                 key: str = "doc_id", max_rows: int = MAX_ROWS) -> ToxicityChain:
-    """Learns ``categories`` in their order from the labels, each a boolean expression over them.
+    """Learns ``categories`` in their order from the labels, each a condition on them in SQL.
 
     Rows without a text or with a null category are not learnt from. Without any labelled rows every
     probability is near zero and nothing is marked.
@@ -149,7 +149,7 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: dict[str, Column
     def features(texts: pd.Series) -> pd.Series:
         return pd.Series([np.array([f for w in sorted(_words(t)) for f in _features(w)], np.uint32).tobytes() for t in texts], dtype=object)
 
-    wanted = [c.cast("double").alias(f"c{i}") for i, c in enumerate(categories.values())]
+    wanted = [F.expr(c).cast("double").alias(f"c{i}") for i, c in enumerate(categories.values())]
     known = labels.select(F.col(key).alias("key"), *wanted).dropna().dropDuplicates(["key"])
     sample = known.orderBy(F.xxhash64("key"), "key").limit(max_rows)
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where("text IS NOT NULL")

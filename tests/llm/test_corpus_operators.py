@@ -283,7 +283,7 @@ def test_toxicity_chain(spark, small_dir):
     base = os.path.join(os.path.dirname(small_dir), "sf0.1")
     docs, labels = [spark.read.parquet(os.path.join(base, f"{t}.parquet")) for t in ("documents", "labels")]
     learnt, unseen = labels.where("doc_id % 4 > 0"), labels.where("doc_id % 4 = 0")
-    categories = {"low_quality": F.col("quality") == 0, "toxic": F.col("toxic") == 1}
+    categories = queries.TOXICITY_CATEGORIES
     chain = toxicity.train_chain(docs, learnt, categories)
     got = toxicity.score_toxicity(docs.select("doc_id", "text"), chain).join(unseen.withColumnRenamed("toxic", "truth"), "doc_id").toPandas()
     assert got.loc[got["truth"] == 1, "toxic"].mean() > 0.9 and got.loc[got["truth"] == 0, "toxic"].mean() < 0.01
@@ -292,3 +292,65 @@ def test_toxicity_chain(spark, small_dir):
     assert len(judged) == odd.count() and not judged["toxic"].any()
     nothing = toxicity.train_chain(docs, labels.limit(0), categories)
     assert not toxicity.score_toxicity(odd, nothing).toPandas()["toxic"].any()
+
+
+def luhn(digits):
+    doubled = [int(d) * 2 if i % 2 else int(d) for i, d in enumerate(reversed(digits))]
+    return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
+
+
+def plain_personal_data(text):
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: all(int(p) <= 255 for p in v.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda v: 14 <= len(d := re.sub("[^0-9]", "", v)) <= 19 and luhn(d)),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 10 <= len(re.sub("[^0-9]", "", v)) <= 15),
+    }
+    found = [(m.start(), rank, f"{kind}:{m.start()}:{m.end()}") for rank, (kind, (pattern, holds)) in enumerate(kinds.items())
+             for m in re.finditer(pattern, text or "") if holds(m[0])]
+    return [s for _, _, s in sorted(found)]
+
+
+def test_personal_data(spark, small_dir):
+    from restock.llm import personal_data as pii
+    # Addresses, numbers and the token are made up for this test.
+    texts = [*ODD_TEXTS, "🙂 a@b.example,c.d@e.f.g_h@i.j +1 (555) 555-0100", "1.2.3.4.5.6.7.8 256.1.1.1 001.2.3.4", "4111 1111-1111 1111 4111111111111112",
+             "5 4111111111111111", "4111111111111111 ", "x@@y.z a@b", "9" * 5000, "+1" * 50, "a." * 3000, "1 " * 4000,
+             'token = "0123456789abcdef0123456789abcdef01234567" and on', "+12 34 56 78 90 12 34 56 78"]
+    df = spark.createDataFrame([(i, t, "kept") for i, t in enumerate(texts)], "doc_id long, text string, `row` string")
+    docs = spark.read.parquet(os.path.join(os.path.dirname(small_dir), "sf0.01", "documents.parquet")).select("doc_id", "text")
+    for table in (df, docs):
+        source = {r["doc_id"]: r["text"] for r in table.collect()}
+        got = pii.find_personal_data(table).collect()
+        assert len(got) == len(source)
+        for row in got:
+            assert [f"{s['kind']}:{s['start']}:{s['end']}" for s in row["spans"] if s["certain"]] == plain_personal_data(source[row["doc_id"]])
+    added = {source[r["doc_id"]][s["start"]:s["end"]] for r in got for s in r["spans"] if not s["certain"]}
+    tokens = {m[1] for t in source.values() for m in re.finditer('(?i)token = "([0-9a-f]{40})"', t or "")}
+    assert tokens and tokens <= added
+    assert pii.find_personal_data(df.limit(0)).count() == 0
+
+
+def test_pipeline(spark, small_dir):
+    """Runs the five stages and looks at what each kept."""
+    import corpus_pipeline
+    base = os.path.join(os.path.dirname(small_dir), "sf0.01")
+    docs = spark.read.parquet(os.path.join(base, "documents.parquet"))
+    out = corpus_pipeline.run(spark, base)
+    assert out.columns == [*docs.columns, "shard", "slot"]
+    got = out.toPandas()
+    assert 500 < got["doc_id"].nunique() and not got.duplicated(["shard", "slot"]).any()
+    assert not got["text"].fillna("").str.contains(r"\b(?:idiot|moron|scum)\b").any()
+
+
+def test_pipeline_stages_on_odd_rows(spark, small_dir, tmp_path):
+    import corpus_pipeline
+    for name, rows in (("odd", odd_docs(spark)), ("none", odd_docs(spark).limit(0))):
+        rows.write.parquet(str(tmp_path / name / "in"))
+        docs = spark.read.parquet(str(tmp_path / name / "in"))
+        for i, (_, stage) in enumerate(corpus_pipeline.STAGES):
+            stage(spark, docs, small_dir).write.parquet(str(tmp_path / name / str(i)))
+            docs = spark.read.parquet(str(tmp_path / name / str(i)))
+            assert docs.columns == rows.columns + (["shard", "slot"] if i == 4 else [])
+            if i == 1 and name == "odd":  # the texts without words, and one of each group of similar ones
+                assert docs.count() == 12
