@@ -9,12 +9,10 @@ from pyspark.sql import functions as F
 def ceil_div(numerator: Column, denominator: Column) -> Column:
     """Ceiling of a positive numerator over a positive denominator, as a bigint.
 
-    The dividend is first lowered to an exact multiple of the divisor, so the
-    division itself is exact.
+    The division is one of integers. A denominator of 0 gives null.
     """
-    n = numerator.cast("bigint") + denominator.cast("bigint") - F.lit(1)
-    d = denominator.cast("bigint")
-    return ((n - F.pmod(n, d)) / d).cast("bigint")
+    n, d = numerator.cast("bigint"), denominator.cast("bigint")
+    return F.call_function("div", n + d - 1, F.nullif(d, F.lit(0).cast("bigint")))
 
 
 def exact_ratio(numerator: Column, denominator: Column) -> Column:

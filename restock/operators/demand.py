@@ -426,13 +426,16 @@ def stock_cover(pos_orders: DataFrame, stock: DataFrame, products: DataFrame, ru
     """Days of stock cover per business date, SKU and rule, against the supplier's lead time.
 
     Cover is the day's stock over the mean daily demand of the trailing
-    ``days`` days (days without demand count 0). A line is at risk when its
+    ``days`` days (days without demand count 0), or of the days since the first
+    business date where there are fewer. A line is at risk when its
     cover is shorter than the lead time, so stock runs out before an order
     placed today arrives. SKUs with no trailing demand have no cover figure.
     """
     trailing = trailing_demand(pos_orders, days).where(F.col("demand_7d") > 0)
     master = sku_master(products, rules, suppliers).select("sku", "rule_id", "supplier_id", "lead_time_days")
-    avg_daily = (F.col("demand_7d").cast("double") / days)
+    first = pos_orders.agg(F.min(order_file_date(F.col("source_file")))).scalar()
+    known_days = F.least(F.lit(days), F.datediff(F.col(DATE_KEY), first) + 1)
+    avg_daily = F.col("demand_7d").cast("double") / known_days
     return (trailing.join(stock_by_sku(stock), [DATE_KEY, "sku"], "left")
             .join(master, "sku", "inner")
             .select(DATE_KEY, "sku", "rule_id", "supplier_id",
@@ -455,9 +458,10 @@ LATE_ORDER_LINES_SQL = f"""
 
 STOCK_COVER_SQL = f"""
   SELECT t.business_date, t.sku, m.rule_id, m.supplier_id, coalesce(s.available_stock, 0)::BIGINT AS available_stock,
-         t.demand_7d / 7.0 AS avg_daily_demand, coalesce(s.available_stock, 0) / (t.demand_7d / 7.0) AS days_of_cover,
-         m.lead_time_days, coalesce(s.available_stock, 0) / (t.demand_7d / 7.0) < m.lead_time_days AS at_risk
-  FROM ({_TRAILING_SQL}) t LEFT JOIN ({_STOCK_SQL}) s USING (business_date, sku)
+         t.daily AS avg_daily_demand, coalesce(s.available_stock, 0) / t.daily AS days_of_cover,
+         m.lead_time_days, coalesce(s.available_stock, 0) / t.daily < m.lead_time_days AS at_risk
+  FROM (SELECT *, demand_7d::DOUBLE / least(7, datediff('day', (SELECT min(business_date) FROM ({_DEMAND_SQL})), business_date) + 1) AS daily
+        FROM ({_TRAILING_SQL})) t LEFT JOIN ({_STOCK_SQL}) s USING (business_date, sku)
   JOIN ({_MASTER_SQL}) m ON m.sku = t.sku
   WHERE t.demand_7d > 0
 """

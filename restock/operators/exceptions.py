@@ -69,9 +69,14 @@ def _high_demand_values(t: Thresholds) -> dict:
     }
 
 
+def _covers_less(stock: Column, demand: Column, share: float) -> Column:
+    """Whether the stock is under this share of the demand, compared in decimals so that the limit itself is exact."""
+    return stock.cast("decimal(20,0)") < demand.cast("decimal(20,0)") * F.lit(str(share)).cast("decimal(12,6)")
+
+
 def _low_stock_values(t: Thresholds) -> dict:
     stock, demand = _col("available_stock"), _col("total_demand")
-    critical = stock * 10 < demand * round(t.critical_cover * 10)
+    critical = _covers_less(stock, demand, t.critical_cover)
     ratio = exact_ratio(stock, demand)
     return {
         "severity": F.when(critical, "CRITICAL").otherwise("HIGH"),
@@ -127,7 +132,7 @@ RULES = (
          "Confirm the demand spike with the stores and check supplier capacity"),
     Rule("LOW_STOCK",
          lambda t: (_col("total_demand") > 0)
-         & (_col("available_stock") * 10 < _col("total_demand") * round(t.low_cover * 10)),
+         & _covers_less(_col("available_stock"), _col("total_demand"), t.low_cover),
          _low_stock_values, "Expedite this order or move stock between warehouses"),
     Rule("MISSING_SUPPLIER", lambda t: ~has_supplier(_col("supplier_name")), _missing_supplier_values,
          "Assign a supplier rule to this product before the next run"),

@@ -80,8 +80,9 @@ def write_day_outputs(spark: SparkSession, repl: DataFrame, days: list[dt.date],
                       generated_at: Column | None = None) -> dict:
     """Purchase orders, exceptions, the exception report and the run summary of the given days."""
     docs = pu.po_documents(repl, generated_at).withColumn("document_name", pu.document_name(
-        F.col("supplier_name"), F.col(DATE_KEY)))
-    write_dates(docs, os.path.join(out_dir, "purchase_orders"), days, fmt="json", sub_partition="supplier_id",
+        F.col("supplier_name"), F.col(DATE_KEY))).withColumn("supplier", F.col("supplier_id"))
+    # The folders are named after copies, so every document keeps its own supplier and date.
+    write_dates(docs, os.path.join(out_dir, "purchase_orders"), days, fmt="json", sub_partition="supplier", keep_date=True,
                 options={"encoding": "UTF-8", "ignoreNullFields": "false"})
     exceptions = ex.exception_list(repl)
     write_dates(exceptions, os.path.join(out_dir, "exceptions"), days)
@@ -181,19 +182,20 @@ def recompute(spark: SparkSession, t: Tables, dates: list[dt.date], out_dir: str
     write_dates(dm.replenishment(*day_inputs(t, dates)), repl_root, dates)
     repl = spark.read.parquet(repl_root).where(F.col(DATE_KEY).isin([str(d) for d in dates])) \
         .select(*dm.REPLENISHMENT_COLUMNS)
-    failed = []
+    failed: dict[str, str] = {}
     for d in dates:
         try:
             write_day_outputs(spark, repl.where(F.col(DATE_KEY) == F.lit(str(d)).cast("date")), [d], out_dir,
                               generated_at)
-        except Exception:
-            failed.append(str(d))
+        except Exception as error:  # reported with its reason; the other dates go on
+            failed[str(d)] = f"{type(error).__name__}: {error}".splitlines()[0]
     report = backfill_report(repl, t.pos_orders, spark, F.lit(str(dates[0])).cast("date"),
                              F.lit(str(dates[-1])).cast("date"))
     report = report.where(F.col(DATE_KEY).isin([F.lit(str(d)).cast("date") for d in dates]))
     if failed:
-        report = report.withColumn("status", F.when(F.col(DATE_KEY).cast("string").isin(failed), "failed")
-                                   .otherwise(F.col("status")))
+        reasons = F.create_map(*[F.lit(x) for pair in failed.items() for x in pair])
+        report = (report.withColumn("error", reasons[F.col(DATE_KEY).cast("string")])
+                  .withColumn("status", F.when(F.col("error").isNotNull(), "failed").otherwise(F.col("status"))))
     return report
 
 

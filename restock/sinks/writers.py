@@ -24,10 +24,14 @@ def date_folder(root: str, day: dt.date | str) -> str:
 
 
 def write_dates(df: DataFrame, root: str, days: Iterable[dt.date | str], fmt: str = "parquet",
-                sub_partition: str | None = None, options: dict | None = None) -> None:
-    """Replace the folder of each day with that day's rows of ``df`` (empty when it has none)."""
+                sub_partition: str | None = None, options: dict | None = None, keep_date: bool = False) -> None:
+    """Replace the folder of each day with that day's rows of ``df`` (empty when it has none).
+
+    The date is in the folder's name, and with ``keep_date`` in the rows too.
+    """
     for day in days:
-        part = df.where(F.col(DATE_KEY) == F.lit(str(day)).cast("date")).drop(DATE_KEY)
+        part = df.where(F.col(DATE_KEY) == F.lit(str(day)).cast("date"))
+        part = part if keep_date else part.drop(DATE_KEY)
         # Static mode: the whole date folder is replaced, whatever the session's overwrite mode.
         writer = (part.write.mode("overwrite").option("partitionOverwriteMode", "static").format(fmt)
                   .options(**(options or {})))

@@ -12,13 +12,6 @@ ITEM_KEYS = ["sku", "quantity", "price"]
 STOCK_COLUMNS = ["warehouse_id", "date", "sku", "quantity_on_hand"]
 
 
-def _reject_duplicates(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise ValueError("duplicate key")
-    return dict(pairs)
-
-
 def order_findings(path: str, content: str) -> list[tuple]:
     """(path, record_index, item_index, level, code, field) for one order file."""
     if not path.endswith(".json"):
@@ -26,8 +19,7 @@ def order_findings(path: str, content: str) -> list[tuple]:
     if content == "":
         return [(path, None, None, "ERROR", "EMPTY_FILE", None)]
     try:
-        doc = json.loads(content, object_pairs_hook=_reject_duplicates,
-                         parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
+        doc = json.loads(content, parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
     except ValueError:
         return [(path, None, None, "ERROR", "INVALID_JSON", None)]
     if not isinstance(doc, list):

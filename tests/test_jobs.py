@@ -47,6 +47,10 @@ def test_daily_run_outputs_are_replaced_on_rerun_and_resume(spark, small_dir):
     assert recount == counts
     docs = spark.read.json(first.outputs["purchase_orders"])
     assert docs.count() == pu.po_headers(expected).count()
+    # One supplier's document alone holds every field, whatever its folder is called.
+    folder = os.path.join(first.outputs["purchase_orders"], f"business_date={DAY}")
+    one = next(os.path.join(folder, d) for d in sorted(os.listdir(folder)) if d.startswith("supplier="))
+    assert set(pu.po_documents(expected).columns) <= set(spark.read.json([os.path.join(one, f) for f in os.listdir(one) if f.endswith(".json")]).columns)
 
 
 def test_rewriting_a_date_drops_suppliers_that_left(spark):
