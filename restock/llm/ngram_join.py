@@ -6,7 +6,9 @@ it is never computed:
 
 * Columns are ordered from rare to common by counts over the whole corpus. Two sets that are similar
   enough share a column among the first ``size - ceil(t * size) + 1`` of either, so only this block is
-  multiplied first. Passages that many documents quote are common and stay outside it.
+  multiplied first. Passages that many documents quote are common and stay outside it. Each column
+  more in the block raises the overlap there that a link needs by one; the block is a twentieth of the
+  set longer, so documents with a few chance columns in common drop out at once.
 * Pairs whose sizes alone rule the similarity out are discarded.
 * For the pairs left, the product is completed over all columns and the exact similarity decides.
 
@@ -32,6 +34,8 @@ PERCENT = 85
 #: Hash buckets in which n-grams are counted for the column order; any order gives the same result.
 BUCKET_BITS = 17
 STAR_ROUNDS = 2
+#: The part of a set by which the first block is longer, and the overlap in it that this asks for.
+LONGER = 20
 
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -59,7 +63,8 @@ def shingle_hashes(text: str | None, words: int = WORDS) -> np.ndarray:
     gram = np.full(last, size, np.uint64)
     for i in range(size):
         gram = _mix(gram * MULTIPLIER + word[i:i + last])
-    return np.unique(gram)
+    gram.sort()
+    return gram[np.append(True, gram[1:] != gram[:-1])]
 
 
 def _buckets(grams: np.ndarray) -> np.ndarray:
@@ -93,6 +98,11 @@ def _similar_sizes(a: str, b: str, percent: int) -> Column:
     return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
 
+def _least_overlap(size: Column) -> Column:
+    """What two linked sets have in common in the first block, by the size of the smaller."""
+    return 1 + F.floor(size / LONGER)
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose sets are similar enough, from their whole rows of the matrix."""
 
@@ -130,6 +140,15 @@ def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
     return labels
 
 
+def _contested(known: DataFrame, percent: int) -> DataFrame:
+    """The columns that several groups share, of the sets that share enough of them for a link."""
+    split = known.groupBy("gram").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("gram")
+    rest = known.join(split, "gram").checkpoint()
+    enough = (rest.groupBy("node", "size").agg(F.count(F.lit(1)).alias("overlap"))
+              .where(F.col("overlap") >= _least_overlap(F.ceil(F.col("size") * percent / 100))).select("node").checkpoint())
+    return rest.join(small(enough), "node", "left_semi").checkpoint()
+
+
 def _linked_groups(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Groups (node, label) of linked sets. ``shared`` holds column, node and size of the first block."""
     labels = shared.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint()
@@ -147,10 +166,11 @@ def _linked_groups(shared: DataFrame, sets: DataFrame, percent: int) -> DataFram
                      .groupBy("node").agg(F.max_by("hub", F.struct("overlap", "hub")).alias("hub"))
                      .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")))
         else:
-            rest = known.join(split.select("gram"), "gram").checkpoint()
+            rest = _contested(_contested(known, percent), percent)
             other = rest.select("gram", F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("label").alias("label_b"))
             pairs = (rest.join(other, "gram").where("node < b AND label != label_b").where(_similar_sizes("size", "size_b", percent))
-                     .select(F.col("node").alias("a"), "b"))
+                     .groupBy(F.col("node").alias("a"), "b").agg(F.count(F.lit(1)).alias("overlap"), F.min(F.least("size", "size_b")).alias("least"))
+                     .where(F.col("overlap") >= _least_overlap(F.col("least"))).select("a", "b"))
         pairs = pairs.distinct()
         pairs = (pairs.join(tested, ["a", "b"], "left_anti") if tested is not None else pairs).checkpoint()
         tested = pairs if tested is None else tested.union(pairs)
@@ -180,7 +200,7 @@ def link_similar(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", wo
             grams = shingle_hashes(value, words)
             need = -(-percent * len(grams) // 100)
             order = np.argsort(counts.value[_buckets(grams)], kind="stable")
-            rows.append((_set_id(grams), len(grams), grams[order[:len(grams) - need + 1]].tobytes()))
+            rows.append((_set_id(grams), len(grams), grams[order[:len(grams) - need + 1 + len(grams) // LONGER]].tobytes()))
         return pd.DataFrame(rows, columns=["node", "size", "first"])
 
     @F.pandas_udf("array<long>")
@@ -194,10 +214,14 @@ def link_similar(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", wo
     found = texts.withColumn("found", first_block("text")).select("row", "id", "text_key", "found.*").checkpoint()
     distinct = (found.where("size > 0").groupBy("node", "size")
                 .agg(F.min(F.struct("text_key", "id")).alias("text"), F.min("first").alias("first")))
-    block = distinct.select("node", "size", "text", F.explode(columns_of("first")).alias("gram"))
+    block = distinct.select("node", "size", F.explode(columns_of("first")).alias("gram"))
     common = (block.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram"))
     shared = block.join(common, "gram").checkpoint()
-    wanted = shared.select("node", "text.text_key", F.col("text.id").alias("wanted_id")).distinct().checkpoint()
+    smallest_partner = F.ceil(F.col("size") * percent / 100)
+    wanted = (shared.groupBy("node", "size").agg(F.count(F.lit(1)).alias("overlap"))
+              .where(F.col("overlap") >= _least_overlap(smallest_partner)).select("node"))
+    wanted = distinct.join(wanted, "node").select("node", "text.text_key", F.col("text.id").alias("wanted_id")).checkpoint()
+    shared = shared.join(small(wanted.select("node")), "node", "left_semi").checkpoint()
     sets = (join_lookup(texts.withColumnRenamed("text_key", "k").select("id", "text", "k"), wanted,
                         (F.col("k") == F.col("text_key")) & F.col("id").eqNullSafe(F.col("wanted_id")))
             .select("node", "text").withColumn("grams", whole_row("text")).select("node", "grams").dropDuplicates(["node"]).checkpoint())
