@@ -86,11 +86,30 @@ class ToxicityChain:
         return chances
 
 
+def _association(seen: np.ndarray, with_category: np.ndarray, mean: float) -> np.ndarray:
+    """How far each feature's rate of the category is from the mean, in standard deviations; 0 for rare ones."""
+    return np.where(seen < 5, 0, np.abs(with_category - seen * mean) / np.sqrt(seen * mean * (1 - mean) + 1))
+
+
+def _worth_keeping(features: Sequence[bytes], truths: np.ndarray) -> np.ndarray:
+    """The features that any model may want: a few times as many for each category as a model uses."""
+    seen, with_category = np.zeros(BUCKETS), np.zeros((truths.shape[1], BUCKETS))
+    for packed, truth in zip(features, truths):
+        row = np.frombuffer(packed, np.uint32)
+        np.add.at(seen, row, 1)
+        for k in np.flatnonzero(truth):
+            np.add.at(with_category[k], row, 1)
+    keep = np.zeros(BUCKETS, bool)
+    for k, mean in enumerate(np.clip(truths.mean(axis=0) if len(truths) else np.zeros(truths.shape[1]), 1e-4, 1 - 1e-4)):
+        keep[np.argsort(-_association(seen, with_category[k], mean), kind="stable")[:4 * SELECTED]] = True
+    return keep
+
+
 class _Rows:
-    """Sparse rows of feature counts."""
+    """Sparse rows of feature counts, of the features to keep."""
 
-    def __init__(self, features: Sequence[bytes]):
-        parts = [np.frombuffer(f, np.uint32) for f in features]
+    def __init__(self, features: Sequence[bytes], keep: np.ndarray):
+        parts = [row[keep[row]] for row in (np.frombuffer(f, np.uint32) for f in features)]
         self.n = len(parts)
         self.column = np.concatenate(parts).astype(np.int64) if parts else np.zeros(0, np.int64)
         self.row = np.repeat(np.arange(self.n), [len(p) for p in parts])
@@ -104,8 +123,7 @@ class _Rows:
         own = use[self.row]
         seen = np.bincount(self.column[own], minlength=BUCKETS)
         with_category = np.bincount(self.column[own], weights=truth[self.row[own]], minlength=BUCKETS)
-        link = np.abs(with_category - seen * mean) / np.sqrt(seen * mean * (1 - mean) + 1)
-        chosen = np.argsort(-np.where(seen < 5, 0, link), kind="stable")[:SELECTED]
+        chosen = np.argsort(-_association(seen, with_category, mean), kind="stable")[:SELECTED]
         place = np.full(BUCKETS, -1)
         place[chosen] = np.arange(len(chosen))
         held = own & (place[self.column] >= 0)
@@ -155,7 +173,9 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: dict[str, str],
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where("text IS NOT NULL")
     found = (texts.join(F.broadcast(sample), "key").withColumn("features", features("text")).drop("text")
              .toPandas().sort_values("key", kind="stable").drop_duplicates("key"))
-    rows, links = _Rows(list(found["features"])), []
+    features = found.pop("features").to_numpy()
+    keep = _worth_keeping(features, found[[f"c{i}" for i in range(len(categories))]].to_numpy(float))
+    rows, links = _Rows(features, keep), []
     fold = np.array([zlib.crc32(str(k).encode()) % FOLDS for k in found["key"]], int)
     earlier = np.zeros((rows.n, 0))
     for i, name in enumerate(categories):
