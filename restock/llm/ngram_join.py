@@ -12,9 +12,12 @@ it is never computed:
 * Pairs whose sizes alone rule the similarity out are discarded.
 * For the pairs left, the product is completed over all columns and the exact similarity decides.
 
-What is asked for are groups of linked documents, not all links. So each shared column first links
-all its documents to one of them, and groups that have grown together need no more products. Pairs
-that are still in different groups after that are all compared, so no link is lost.
+What is asked for are groups of linked documents, not all links. So each shared column has a hub, one of
+the sets that hold it, and all others are compared with that hub first. Of two sets that hold the column
+and are still in different groups, at least one is not similar enough to the hub. What they share with the
+hub is then too little for a link between them, so they also share a column outside it (or one of them is
+smaller than the hub, and the overlaps with the hub tell whether it can be enough). Only such pairs are
+compared, so no link is lost, and the many loose variants of one text are not all multiplied with each other.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +37,6 @@ WORDS = 4
 PERCENT = 85
 #: Hash buckets in which n-grams are counted for the column order; any order gives the same result.
 BUCKET_BITS = 17
-STAR_ROUNDS = 2
 #: The part of a set by which the first block is longer, and the overlap in it that this asks for.
 LONGER = 20
 
@@ -98,27 +101,60 @@ def _similar_sizes(a: str, b: str, percent: int) -> Column:
     return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
 
+def _least_partner(size: int, percent: int) -> int:
+    """The size of the smallest set that can be similar enough to one of ``size``, and the least overlap with any."""
+    return -(-percent * size // 100)
+
+
 def _least_overlap(size: Column) -> Column:
     """What two linked sets have in common in the first block, by the size of the smaller."""
     return 1 + F.floor(size / LONGER)
 
 
+def _shared_by(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Which of the sorted columns ``x`` the sorted columns ``y`` hold too."""
+    return y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x
+
+
+def _rows_of(pairs: DataFrame, sets: DataFrame, a: str, b: str) -> DataFrame:
+    """``pairs`` with the whole matrix rows of both: ``left`` for column ``a``, ``right`` for ``b``."""
+    left = sets.select(F.col("node").alias(a), F.col("grams").alias("left"))
+    right = sets.select(F.col("node").alias(b), F.col("grams").alias("right"))
+    return pairs.join(left, a).join(right, b)
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose sets are similar enough, from their whole rows of the matrix."""
+    """The pairs ``a``, ``b`` whose sets are similar enough."""
 
     @F.pandas_udf("boolean")
     def linked(left: pd.Series, right: pd.Series) -> pd.Series:
         out = []
         for a, b in zip(left, right):
             x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-            x, y = (x, y) if len(x) <= len(y) else (y, x)
-            overlap = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
+            overlap = int(_shared_by(x, y).sum())
             out.append(100 * overlap >= percent * (len(x) + len(y) - overlap))
         return pd.Series(out, dtype=bool)
 
-    left = sets.select(F.col("node").alias("a"), F.col("grams").alias("left"))
-    right = sets.select(F.col("node").alias("b"), F.col("grams").alias("right"))
-    return pairs.join(left, "a").join(right, "b").where(linked("left", "right")).select("a", "b")
+    return _rows_of(pairs, sets, "a", "b").where(linked("left", "right")).select("a", "b")
+
+
+def _against_hubs(pairs: DataFrame, sets: DataFrame, percent: int, counts: Broadcast) -> DataFrame:
+    """Each ``node`` beside its ``hub``: their sizes and overlap, and the node's first block outside the hub."""
+
+    @F.pandas_udf("size long, hub_size long, overlap long, outside array<long>")
+    def compared(left: pd.Series, right: pd.Series) -> pd.DataFrame:
+        rows = []
+        for a, b in zip(left, right):
+            x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+            held = _shared_by(x, y)
+            rest = x[~held]
+            order = np.argsort(counts.value[_buckets(rest)], kind="stable")
+            first = rest[order[:len(x) - _least_partner(len(x), percent) + 1]]
+            rows.append((len(x), len(y), int(held.sum()), first.view(np.int64)))
+        return pd.DataFrame(rows, columns=["size", "hub_size", "overlap", "outside"])
+
+    found = _rows_of(pairs, sets, "node", "hub").select("node", "hub", compared("left", "right").alias("found"))
+    return found.select("node", "hub", "found.*")
 
 
 def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -140,43 +176,39 @@ def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
     return labels
 
 
-def _contested(known: DataFrame, percent: int) -> DataFrame:
-    """The columns that several groups share, of the sets that share enough of them for a link."""
-    split = known.groupBy("gram").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("gram")
-    rest = known.join(split, "gram").checkpoint()
-    enough = (rest.groupBy("node", "size").agg(F.count(F.lit(1)).alias("overlap"))
-              .where(F.col("overlap") >= _least_overlap(F.ceil(F.col("size") * percent / 100))).select("node").checkpoint())
-    return rest.join(small(enough), "node", "left_semi").checkpoint()
+def _hubs(shared: DataFrame) -> DataFrame:
+    """``shared`` with the ``hub`` of every column: of the sets that hold it, the one with the most widely held columns."""
+    held = shared.groupBy("gram").agg(F.count(F.lit(1)).alias("n"))
+    fame = shared.join(held, "gram").groupBy("node").agg((F.sum("n") / F.first("size")).alias("fame"))
+    hubs = shared.join(fame, "node").groupBy("gram").agg(F.max_by("node", F.struct("fame", "node")).alias("hub"))
+    return shared.join(hubs, "gram").select("gram", "node", "hub").checkpoint()
 
 
-def _linked_groups(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _linked_groups(shared: DataFrame, sets: DataFrame, percent: int, counts: Broadcast) -> DataFrame:
     """Groups (node, label) of linked sets. ``shared`` holds column, node and size of the first block."""
+    held = _hubs(shared)
     labels = shared.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint()
-    tested = None
-    for turn in range(STAR_ROUNDS + 1):
-        known = shared.join(labels, "node")
-        split = (known.groupBy("gram").agg(F.min("label").alias("low"), F.max("label").alias("high"),
-                                           F.min_by(F.struct("node", "size", "label"), F.xxhash64("node", F.lit(turn))).alias("hub"))
-                 .where("low != high").select("gram", "hub"))
-        if turn < STAR_ROUNDS:
-            pairs = known.join(split, "gram").where(F.col("label") != F.col("hub.label")).where(
-                _similar_sizes("size", "hub.size", percent)).select(F.col("node"), F.col("hub.node").alias("hub"))
-            # The hub with most columns in common is the likeliest link; the others wait for the next turn.
-            pairs = (pairs.groupBy("node", "hub").agg(F.count(F.lit(1)).alias("overlap"))
-                     .groupBy("node").agg(F.max_by("hub", F.struct("overlap", "hub")).alias("hub"))
-                     .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")))
-        else:
-            rest = _contested(_contested(known, percent), percent)
-            other = rest.select("gram", F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("label").alias("label_b"))
-            pairs = (rest.join(other, "gram").where("node < b AND label != label_b").where(_similar_sizes("size", "size_b", percent))
-                     .groupBy(F.col("node").alias("a"), "b").agg(F.count(F.lit(1)).alias("overlap"), F.min(F.least("size", "size_b")).alias("least"))
-                     .where(F.col("overlap") >= _least_overlap(F.col("least"))).select("a", "b"))
-        pairs = pairs.distinct()
-        pairs = (pairs.join(tested, ["a", "b"], "left_anti") if tested is not None else pairs).checkpoint()
-        tested = pairs if tested is None else tested.union(pairs)
-        if not pairs.isEmpty():
-            labels = _merged(labels, _verified(pairs, sets, percent))
-    return labels
+    beside = _against_hubs(held.where("node != hub").select("node", "hub").distinct(), sets, percent, counts).withColumn(
+        "linked", (100 + percent) * F.col("overlap") >= percent * (F.col("size") + F.col("hub_size"))).checkpoint()
+    labels = _merged(labels, beside.where("linked").select(F.col("node").alias("a"), F.col("hub").alias("b")))
+
+    # Sets that share a column outside their hub.
+    outside = beside.join(labels, "node").select("hub", "node", "size", "label", F.explode("outside").alias("gram"))
+    split = outside.groupBy("hub", "gram").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
+    outside = outside.join(split.select("hub", "gram"), ["hub", "gram"]).checkpoint()
+    other = outside.select("hub", "gram", F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("label").alias("label_b"))
+    pairs = (outside.join(other, ["hub", "gram"]).where("node < b AND label != label_b")
+             .where(_similar_sizes("size", "size_b", percent)).select(F.col("node").alias("a"), "b"))
+
+    # Sets that can be similar by what they share with the hub alone: one of them is smaller than the hub.
+    within = (held.join(beside.drop("outside").where(100 * F.col("overlap") >= percent * F.col("size")), ["node", "hub"])
+              .join(labels, "node"))
+    smaller = within.where("size < hub_size").select("gram", F.col("node").alias("b"), F.col("size").alias("size_b"),
+                                                     F.col("overlap").alias("overlap_b"), F.col("label").alias("label_b"))
+    inside = (within.where("NOT linked").join(smaller, "gram").where("node != b AND label != label_b")
+              .where((100 + percent) * F.least("overlap", "overlap_b") >= percent * (F.col("size") + F.col("size_b")))
+              .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")))
+    return _merged(labels, _verified(pairs.union(inside).distinct().checkpoint(), sets, percent))
 
 
 def link_similar(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -198,7 +230,7 @@ def link_similar(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", wo
         rows = []
         for value in values:
             grams = shingle_hashes(value, words)
-            need = -(-percent * len(grams) // 100)
+            need = _least_partner(len(grams), percent)
             order = np.argsort(counts.value[_buckets(grams)], kind="stable")
             rows.append((_set_id(grams), len(grams), grams[order[:len(grams) - need + 1 + len(grams) // LONGER]].tobytes()))
         return pd.DataFrame(rows, columns=["node", "size", "first"])
@@ -225,7 +257,7 @@ def link_similar(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", wo
     sets = (join_lookup(texts.withColumnRenamed("text_key", "k").select("id", "text", "k"), wanted,
                         (F.col("k") == F.col("text_key")) & F.col("id").eqNullSafe(F.col("wanted_id")))
             .select("node", "text").withColumn("grams", whole_row("text")).select("node", "grams").dropDuplicates(["node"]).checkpoint())
-    labels = _linked_groups(shared.select("gram", "node", "size"), sets, percent).withColumnRenamed("node", "labelled")
+    labels = _linked_groups(shared.select("gram", "node", "size"), sets, percent, counts).withColumnRenamed("node", "labelled")
     grouped = found.join(labels, F.col("node") == F.col("labelled"), "left").withColumn(
         "group", F.when(F.col("size") > 0, F.coalesce("label", "node"))).select("row", "id", "size", "group")
     smallest = grouped.where("group IS NOT NULL").groupBy(F.col("group").alias("g")).agg(F.min("id").alias("component"))
