@@ -27,7 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from restock.llm.frames import join_lookup, small, unboxed
@@ -181,14 +181,28 @@ def _hubs(shared: DataFrame) -> DataFrame:
     held = shared.groupBy("gram").agg(F.count(F.lit(1)).alias("n"))
     fame = shared.join(held, "gram").groupBy("node").agg((F.sum("n") / F.first("size")).alias("fame"))
     hubs = shared.join(fame, "node").groupBy("gram").agg(F.max_by("node", F.struct("fame", "node")).alias("hub"))
-    return shared.join(hubs, "gram").select("gram", "node", "hub").checkpoint()
+    return shared.join(hubs, "gram").checkpoint()
+
+
+def _hubs_to_compare(held: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``node``, ``hub`` that are enough to find all links.
+
+    Two linked sets share several columns of the first block. Of the hubs of these, the one closest to the
+    sets around it is enough, so a set may leave out its least close hubs, as long as they have fewer columns.
+    """
+    columns = held.groupBy("node", "hub", "size").agg(F.count(F.lit(1)).alias("n"))
+    close = columns.groupBy("hub").agg((F.sum("n") / F.sum("size")).alias("close"))
+    so_far = Window.partitionBy("node").orderBy("close", "hub").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (columns.join(close, "hub").withColumn("so_far", F.sum("n").over(so_far))
+            .where(F.col("so_far") >= _least_overlap(F.ceil(F.col("size") * percent / 100)))
+            .where("node != hub").select("node", "hub").checkpoint())
 
 
 def _linked_groups(shared: DataFrame, sets: DataFrame, percent: int, counts: Broadcast) -> DataFrame:
     """Groups (node, label) of linked sets. ``shared`` holds column, node and size of the first block."""
     held = _hubs(shared)
     labels = shared.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint()
-    beside = _against_hubs(held.where("node != hub").select("node", "hub").distinct(), sets, percent, counts).withColumn(
+    beside = _against_hubs(_hubs_to_compare(held, percent), sets, percent, counts).withColumn(
         "linked", (100 + percent) * F.col("overlap") >= percent * (F.col("size") + F.col("hub_size"))).checkpoint()
     labels = _merged(labels, beside.where("linked").select(F.col("node").alias("a"), F.col("hub").alias("b")))
 
@@ -201,7 +215,7 @@ def _linked_groups(shared: DataFrame, sets: DataFrame, percent: int, counts: Bro
              .where(_similar_sizes("size", "size_b", percent)).select(F.col("node").alias("a"), "b"))
 
     # Sets that can be similar by what they share with the hub alone: one of them is smaller than the hub.
-    within = (held.join(beside.drop("outside").where(100 * F.col("overlap") >= percent * F.col("size")), ["node", "hub"])
+    within = (held.select("gram", "node", "hub").join(beside.drop("outside").where(100 * F.col("overlap") >= percent * F.col("size")), ["node", "hub"])
               .join(labels, "node"))
     smaller = within.where("size < hub_size").select("gram", F.col("node").alias("b"), F.col("size").alias("size_b"),
                                                      F.col("overlap").alias("overlap_b"), F.col("label").alias("label_b"))
@@ -246,8 +260,10 @@ def link_similar(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", wo
     found = texts.withColumn("found", first_block("text")).select("row", "id", "text_key", "found.*").checkpoint()
     distinct = (found.where("size > 0").groupBy("node", "size")
                 .agg(F.min(F.struct("text_key", "id")).alias("text"), F.min("first").alias("first")))
-    block = distinct.select("node", "size", F.explode(columns_of("first")).alias("gram"))
-    common = (block.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram"))
+    # Both sides of the join read the same columns, so the block is shuffled once for the two.
+    block = distinct.select("node", F.col("size").cast("int").alias("size"), F.explode(columns_of("first")).alias("gram")).repartition("gram")
+    common = (block.groupBy("gram").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.max("size").alias("largest"))
+              .where("low != high AND largest > 0").select("gram"))
     shared = block.join(common, "gram").checkpoint()
     smallest_partner = F.ceil(F.col("size") * percent / 100)
     wanted = (shared.groupBy("node", "size").agg(F.count(F.lit(1)).alias("overlap"))
