@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
+from pyspark import Broadcast, StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -272,8 +272,12 @@ def link_similar(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", wo
     shared = shared.join(small(wanted.select("node")), "node", "left_semi").checkpoint()
     sets = (join_lookup(texts.withColumnRenamed("text_key", "k").select("id", "text", "k"), wanted,
                         (F.col("k") == F.col("text_key")) & F.col("id").eqNullSafe(F.col("wanted_id")))
-            .select("node", "text").withColumn("grams", whole_row("text")).select("node", "grams").dropDuplicates(["node"]).checkpoint())
+            .select("node", "text").withColumn("grams", whole_row("text")).select("node", "grams"))
+    # The matrix rows are dealt out by node once and stay there: later joins bring the pairs to them.
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sets = sets.repartition(parts, "node").dropDuplicates(["node"]).persist(StorageLevel.DISK_ONLY)
     labels = _linked_groups(shared.select("gram", "node", "size"), sets, percent, counts).withColumnRenamed("node", "labelled")
+    sets.unpersist()
     grouped = found.join(labels, F.col("node") == F.col("labelled"), "left").withColumn(
         "group", F.when(F.col("size") > 0, F.coalesce("label", "node"))).select("row", "id", "size", "group")
     smallest = grouped.where("group IS NOT NULL").groupBy(F.col("group").alias("g")).agg(F.min("id").alias("component"))
