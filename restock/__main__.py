@@ -36,6 +36,7 @@ def _parser() -> argparse.ArgumentParser:
     b.add_argument("--as-of", required=True, type=dt.date.fromisoformat)
     b.add_argument("--days", type=int, default=7)
     b.add_argument("--out", required=True)
+    b.add_argument("--lake", default=None, help="read the input from this landed lake")
     land = sub.add_parser("land", help="land the raw order and stock feed files")
     land.add_argument("--base", required=True)
     land.add_argument("--lake", required=True)
@@ -52,6 +53,7 @@ def queries() -> dict:
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     from restock.plans import jobs
+    from restock.sinks import lake
     from restock.session import build_session
     from restock.sources.tables import Tables
 
@@ -72,13 +74,15 @@ def main(argv: list[str] | None = None) -> int:
             return 2
         print(f"{args.date}: {result.replenishment.count()} reorder lines; outputs in {args.out}")
     elif args.command == "backfill":
-        jobs.backfill(spark, Tables(spark, args.base), args.as_of, args.days, args.out).orderBy(
+        jobs.backfill(spark, Tables(spark, args.base), args.as_of, args.days, args.out, lake_dir=args.lake).orderBy(
             "business_date").show(args.days, truncate=False)
     elif args.command == "land":
         t = Tables(spark, args.base)
-        for name, landed in (("orders", jobs.land_order_feeds(t.pos_feed_files, args.lake)),
-                             ("stock", jobs.land_stock_feeds(t.stock_feed_files, args.lake))):
-            print(f"{name}: rows in {landed['rows']}, quarantine in {landed['quarantine']}")
+        lake.land_order_feeds(t.pos_feed_files, args.lake)
+        lake.land_stock_feeds(t.stock_feed_files, args.lake)
+        for name in ("orders", "stock"):
+            held = lake.quarantined_files(spark, args.lake, name).count()
+            print(f"{name}: {lake.landed_rows(spark, args.lake, name).count()} rows in the lake, {held} files in quarantine")
     return 0
 
 

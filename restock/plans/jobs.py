@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,7 @@ from restock.operators import exceptions as ex
 from restock.operators import monitoring as mo
 from restock.operators import purchasing as pu
 from restock.operators import quality as qa
+from restock.sinks.lake import landed_rows
 from restock.sinks.writers import date_folder, exists, write_dates
 from restock.sources.tables import Tables
 
@@ -92,7 +94,7 @@ def write_day_outputs(spark: SparkSession, repl: DataFrame, days: list[dt.date],
     write_dates(report.withColumn(DATE_KEY, F.col("report_date")), os.path.join(out_dir, "exception_report"), days,
                 fmt="json", options={"ignoreNullFields": "false"})
     digest = ex.exception_digest(summary, _on_day(written_exceptions, F.col(DATE_KEY), days))
-    write_dates(digest.orderBy("line_number").select(DATE_KEY, "line"), os.path.join(out_dir, "exception_digest"),
+    write_dates(digest.orderBy(DATE_KEY, "line_number").select(DATE_KEY, "line"), os.path.join(out_dir, "exception_digest"),
                 days, fmt="text")
     requested = spark.createDataFrame([(d,) for d in days], f"{DATE_KEY} date")
     run = mo.run_summary_for(repl, requested)
@@ -107,9 +109,7 @@ def landed_replenishment(spark: SparkSession, t: Tables, lake_dir: str, days: li
     The landed order lines and stock rows are partitioned by business date,
     so the scan reads only the folders of the requested days.
     """
-    wanted = [F.lit(str(d)).cast("date") for d in days]
-    lines = spark.read.parquet(os.path.join(lake_dir, "landed", "orders")).where(F.col(DATE_KEY).isin(wanted))
-    rows = spark.read.parquet(os.path.join(lake_dir, "landed", "stock")).where(F.col(DATE_KEY).isin(wanted))
+    lines, rows = [landed_rows(spark, lake_dir, dataset, days) for dataset in ("orders", "stock")]
     return dm.replenishment_from(dm.demand_from_lines(lines), dm.stock_from_rows(rows),
                                  dm.sku_master(t.products, t.replenishment_rules, t.suppliers))
 
@@ -169,43 +169,58 @@ def backfill_report(repl: DataFrame, pos_orders: DataFrame, spark: SparkSession,
                     *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts]))
 
 
+def _write_all(write: Callable[[list[dt.date]], None], dates: list[dt.date]) -> dict[str, str]:
+    """Write all dates at once or, if that fails, each on its own; returns why the failed ones failed."""
+    try:
+        write(dates)
+        return {}
+    except Exception as error:
+        if len(dates) == 1:
+            return {str(dates[0]): f"{type(error).__name__}: {error}".splitlines()[0]}
+    return {day: reason for d in dates for day, reason in _write_all(write, [d]).items()}
+
+
 def recompute(spark: SparkSession, t: Tables, dates: list[dt.date], out_dir: str,
-              generated_at: Column | None = None) -> DataFrame:
+              generated_at: Column | None = None, lake_dir: str | None = None) -> DataFrame:
     """Recompute and replace the outputs of the given dates from their whole input; report per date.
 
-    All dates are computed in one plan and written date by date; a date whose
-    writes fail is reported as failed and the others go on. No input
-    validation is done.
+    All dates are computed and written together. If that fails, each is tried on its own, so a bad date
+    is reported as failed with its reason and the others are done. With ``lake_dir`` the input is read
+    from the landed lake. No input validation is done.
     """
     dates = sorted(dates)
     repl_root = os.path.join(out_dir, "replenishment")
-    write_dates(dm.replenishment(*day_inputs(t, dates)), repl_root, dates)
-    repl = spark.read.parquet(repl_root).where(F.col(DATE_KEY).isin([str(d) for d in dates])) \
-        .select(*dm.REPLENISHMENT_COLUMNS)
-    failed: dict[str, str] = {}
-    for d in dates:
-        try:
-            write_day_outputs(spark, repl.where(F.col(DATE_KEY) == F.lit(str(d)).cast("date")), [d], out_dir,
-                              generated_at)
-        except Exception as error:  # reported with its reason; the other dates go on
-            failed[str(d)] = f"{type(error).__name__}: {error}".splitlines()[0]
-    report = backfill_report(repl, t.pos_orders, spark, F.lit(str(dates[0])).cast("date"),
-                             F.lit(str(dates[-1])).cast("date"))
-    report = report.where(F.col(DATE_KEY).isin([F.lit(str(d)).cast("date") for d in dates]))
+
+    def written(days: list[dt.date]) -> DataFrame:
+        return _on_day(spark.read.parquet(repl_root), F.col(DATE_KEY), days).select(*dm.REPLENISHMENT_COLUMNS)
+
+    def write(days: list[dt.date]) -> None:
+        fresh = landed_replenishment(spark, t, lake_dir, days) if lake_dir else dm.replenishment(*day_inputs(t, days))
+        write_dates(fresh, repl_root, days)
+        write_day_outputs(spark, written(days), days, out_dir, generated_at)
+
+    failed = _write_all(write, dates)
+    orders = (landed_rows(spark, lake_dir, "orders", dates).select(F.col("path").alias("source_file")) if lake_dir
+              else t.pos_orders)
+    done = [d for d in dates if str(d) not in failed]
+    repl = written(done) if done else spark.createDataFrame([], dm.replenishment(*day_inputs(t, dates)).schema)
+    report = backfill_report(repl, orders, spark, F.lit(str(dates[0])).cast("date"), F.lit(str(dates[-1])).cast("date"))
+    report = _on_day(report, F.col(DATE_KEY), dates)
     if failed:
         reasons = F.create_map(*[F.lit(x) for pair in failed.items() for x in pair])
-        report = (report.withColumn("error", reasons[F.col(DATE_KEY).cast("string")])
+        report = (report.withColumn("error", F.try_element_at(reasons, F.col(DATE_KEY).cast("string")))
                   .withColumn("status", F.when(F.col("error").isNotNull(), "failed").otherwise(F.col("status"))))
     return report
 
 
 def backfill(spark: SparkSession, t: Tables, as_of: dt.date, days: int, out_dir: str,
-             generated_at: Column | None = None) -> DataFrame:
+             generated_at: Column | None = None, lake_dir: str | None = None) -> DataFrame:
     """Recompute and replace the outputs of each of the ``days`` dates before ``as_of``; report per date."""
-    return recompute(spark, t, backfill_days(as_of, days), out_dir, generated_at)
+    return recompute(spark, t, backfill_days(as_of, days), out_dir, generated_at, lake_dir)
 
 
-def restate(spark: SparkSession, t: Tables, out_dir: str, generated_at: Column | None = None) -> DataFrame | None:
+def restate(spark: SparkSession, t: Tables, out_dir: str, generated_at: Column | None = None,
+            lake_dir: str | None = None) -> DataFrame | None:
     """Recompute every business date whose input files changed after they were last processed.
 
     Each listed date is recomputed from all of its input, not from the changed
@@ -214,7 +229,7 @@ def restate(spark: SparkSession, t: Tables, out_dir: str, generated_at: Column |
     """
     from restock.operators.lifecycle import restatement_dates
     stale = [r[DATE_KEY] for r in restatement_dates(t.lake_files, t.ingest_ledger).select(DATE_KEY).collect()]
-    return recompute(spark, t, stale, out_dir, generated_at) if stale else None
+    return recompute(spark, t, stale, out_dir, generated_at, lake_dir) if stale else None
 
 
 # Reference SQL (DuckDB) for the rows the daily run and the backfill return.
@@ -243,37 +258,3 @@ def _job_sql():
 
 
 DAILY_REPLENISHMENT_RUN_SQL, REPLENISHMENT_BACKFILL_SQL = _job_sql()
-
-
-def _land(lines: DataFrame, quarantine: DataFrame, lake_dir: str, dataset: str) -> dict:
-    """Write landed rows and quarantined files so that landing the same files again changes nothing.
-
-    Rows are partitioned by business date and then by source file, and written
-    with dynamic partition overwrite: a re-landed file replaces exactly its own
-    rows, and files landed earlier for the same date stay.
-    """
-    file_key = F.regexp_extract(F.col("path"), r"([^/]*)$", 1)
-    rows_root = os.path.join(lake_dir, "landed", dataset)
-    (lines.withColumn("source_file", file_key)
-     .repartition(DATE_KEY, "source_file")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(DATE_KEY, "source_file").parquet(rows_root))
-    quarantine_root = os.path.join(lake_dir, "quarantine", dataset)
-    (quarantine.withColumn("source_file", file_key)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("source_file").parquet(quarantine_root))
-    return {"rows": rows_root, "quarantine": quarantine_root}
-
-
-def land_order_feeds(files: DataFrame, lake_dir: str) -> dict:
-    """Parse raw order files into typed, dated order lines in the lake; quarantine unreadable files."""
-    from restock.sources.feeds import land_orders
-    lines, quarantine = land_orders(files)
-    return _land(lines, quarantine, lake_dir, "orders")
-
-
-def land_stock_feeds(files: DataFrame, lake_dir: str) -> dict:
-    """Parse raw stock files into typed, dated stock rows in the lake; quarantine unreadable files."""
-    from restock.sources.feeds import land_stock
-    rows, quarantine = land_stock(files)
-    return _land(rows, quarantine, lake_dir, "stock")

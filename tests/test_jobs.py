@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import tempfile
 
 import pytest
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 
 from restock.operators import purchasing as pu
 from restock.plans import catalog, jobs
+from restock.sinks import lake as lk
 from restock.sinks.writers import write_dates
 from restock.sources.tables import Tables, read_table
-from restock.streaming.intake import read_ledger, start_intake
+from restock.streaming.intake import landing_step, read_ledger, start_intake
 
 DAY = dt.date(2026, 4, 5)
 
@@ -87,49 +89,88 @@ def test_intake_processes_each_file_once_across_restarts(spark, small_dir):
     paths = sorted(r["path"] for r in lake.collect())
     half = paths[: len(paths) // 2]
     lake.where(F.col("path").isin(half)).write.mode("append").parquet(listing)
-    start_intake(spark, listing, ledger, ckpt).awaitTermination()
+
+    def note(pending):
+        return pending.select("path", F.lit("OK").alias("status"), F.lit(None).cast("bigint").alias("rows_read"))
+
+    start_intake(spark, listing, ledger, ckpt, note).awaitTermination()
     first = {r["path"] for r in read_ledger(spark, ledger).collect()}
-    start_intake(spark, listing, ledger, ckpt).awaitTermination()   # no new listing files: nothing processed
+    start_intake(spark, listing, ledger, ckpt, note).awaitTermination()   # no new listing files: nothing processed
     assert read_ledger(spark, ledger).count() == len(first)
     lake.where(~F.col("path").isin(half)).write.mode("append").parquet(listing)
-    start_intake(spark, listing, ledger, ckpt).awaitTermination()
+    start_intake(spark, listing, ledger, ckpt, note).awaitTermination()
     entries = read_ledger(spark, ledger)
     assert entries.count() == entries.select("path").distinct().count()
     want = {r["path"] for r in catalog.lc.raw_files(lake).collect()}
     assert {r["path"] for r in entries.collect()} == want
 
 
-def test_landing_twice_changes_nothing(spark, small_dir):
+def _state(spark, lake, dataset="orders"):
+    rows = {tuple(r) for r in lk.landed_rows(spark, lake, dataset).groupBy("path").count().collect()}
+    return rows, {tuple(r) for r in lk.quarantined_files(spark, lake, dataset).collect()}
+
+
+def test_landing_again_leaves_the_latest_state_of_each_file(spark, small_dir):
     lake = _out()
-    orders = read_table(spark, small_dir, "pos_feed_files")
-    stock = read_table(spark, small_dir, "stock_feed_files")
-    first = jobs.land_order_feeds(orders, lake)
-    jobs.land_stock_feeds(stock, lake)
-    n_orders = spark.read.parquet(first["rows"]).count()
-    n_quarantine = spark.read.parquet(first["quarantine"]).count()
-    jobs.land_order_feeds(orders, lake)
-    jobs.land_stock_feeds(stock, lake)
-    again = spark.read.parquet(first["rows"])
-    assert again.count() == n_orders == catalog.order_feed_landing(spark, small_dir).count()
-    assert spark.read.parquet(first["quarantine"]).count() == n_quarantine
-    assert {r["business_date"] for r in again.select("business_date").distinct().collect()} <= {
-        dt.date(2026, 4, 6), dt.date(2026, 4, 5)}
-    # Re-landing one file replaces only that file's rows.
-    one = orders.where(F.col("path").endswith("pos_1_2026-04-06.json"))
-    jobs.land_order_feeds(one, lake)
-    assert spark.read.parquet(first["rows"]).count() == n_orders
+    files = read_table(spark, small_dir, "pos_feed_files")
+    lk.land_order_feeds(files, lake)
+    first = _state(spark, lake)
+    assert sum(n for _, n in first[0]) == catalog.order_feed_landing(spark, small_dir).count()
+    lk.land_order_feeds(files, lake)
+    assert _state(spark, lake) == first
+
+    # Made-up versions of one file: two lines, none, cut off, repaired; and a file with a wrong ending.
+    lake, name = _out(), "/lake/raw/orders/pos_1_2026-04-06.json"
+    order = '{"order_id": "a", "items": [{"sku": "x", "quantity": 1}, {"sku": "y", "quantity": 2}]}'
+    for content, want in ((f"[{order}]", ({(name, 2)}, set())), ("[]", (set(), set())),
+                          (f"[{order}", (set(), {(name, "INVALID_JSON")})), (f"[{order}, {order}]", ({(name, 4)}, set()))):
+        lk.land_order_feeds(spark.createDataFrame([(name, content)], "path string, content string"), lake)
+        assert _state(spark, lake) == want
+    lk.land_order_feeds(spark.createDataFrame([("/lake/raw/orders/pos_1.txt", "[]")], "path string, content string"), lake)
+    assert _state(spark, lake) == ({(name, 4)}, {("/lake/raw/orders/pos_1.txt", "BAD_NAME")})
+
+
+def test_intake_lands_files_once_and_retries_without_new_listings(spark):
+    store, lake, listing = _out(), _out(), _out()
+    ledger, ckpt = os.path.join(_out(), "ledger"), os.path.join(_out(), "ckpt")
+    os.makedirs(f"{store}/lake/raw/orders")
+    good, bad = "/lake/raw/orders/pos_1_2026-04-06.json", "/lake/raw/orders/pos_2_2026-04-06.json"
+    # Made-up orders; the second file is cut off at first.
+    text = '[{"order_id": "a", "items": [{"sku": "x", "quantity": 1}]}]'
+    for name, content in ((good, text), (bad, text[:-1])):
+        with open(store + name, "w") as f:
+            f.write(content)
+    when = dt.datetime(2026, 4, 6, 22, 0)
+    spark.createDataFrame([(good, 1, when), (good, 1, when), (bad, 1, when)], "path string, length bigint, modification_time timestamp") \
+        .write.mode("append").parquet(listing)
+    start_intake(spark, listing, ledger, ckpt, landing_step(lake, store)).awaitTermination()
+    assert sorted((r["path"], r["status"]) for r in read_ledger(spark, ledger).collect()) == [(good, "OK"), (bad, "FAILED")]
+    assert _state(spark, lake) == ({(good, 1)}, {(bad, "INVALID_JSON")})
+    with open(store + bad, "w") as f:
+        f.write(text)
+    start_intake(spark, listing, ledger, ckpt, landing_step(lake, store)).awaitTermination()
+    assert read_ledger(spark, ledger).where("status = 'OK'").count() == 2
+    assert _state(spark, lake) == ({(good, 1), (bad, 1)}, set())
+
+
+def test_one_failing_date_does_not_stop_the_others():
+    def write(days):
+        if DAY in days:
+            raise ValueError("unreadable")
+
+    assert jobs._write_all(write, [DAY, DAY + dt.timedelta(days=1)]) == {str(DAY): "ValueError: unreadable"}
 
 
 def test_daily_run_from_the_landed_lake_prunes_to_its_day(spark, small_dir):
     lake, out = _out(), _out()
     t = Tables(spark, small_dir)
     files = read_table(spark, small_dir, "pos_feed_files")
-    jobs.land_order_feeds(files, lake)
-    jobs.land_stock_feeds(read_table(spark, small_dir, "stock_feed_files"), lake)
+    lk.land_order_feeds(files, lake)
+    lk.land_stock_feeds(read_table(spark, small_dir, "stock_feed_files"), lake)
     day = dt.date(2026, 4, 6)
     repl = jobs.landed_replenishment(spark, t, lake, [day])
     plan = repl._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [(business_date#" in plan and "= 2026-04-06)" in plan
+    assert re.search(r"PartitionFilters: \[[^\]]*business_date#\d+ = 2026-04-06", plan)
     lines, _ = catalog.fd.land_orders(files)
     stock, _ = catalog.fd.land_stock(read_table(spark, small_dir, "stock_feed_files"))
     want = catalog.dm.replenishment_from(
