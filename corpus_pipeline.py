@@ -27,8 +27,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """One document of each group that shares at least 85% of its word 4-grams."""
-    return ngram_join.keep_one_of_each_group(docs)
+    """One document of each group that shares at least 80% of its word 5-grams."""
+    return ngram_join.keep_one_of_each_group(docs, words=5, percent=80)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

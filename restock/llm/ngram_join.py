@@ -33,8 +33,8 @@ from pyspark.sql import functions as F
 from restock.llm.frames import join_lookup, small, unboxed
 from restock.session import checkpoint_dir
 
-WORDS = 4
-PERCENT = 85
+WORDS = 5
+PERCENT = 80
 #: Hash buckets in which n-grams are counted for the column order; any order gives the same result.
 BUCKET_BITS = 17
 #: The part of a set by which the first block is longer, and the overlap in it that this asks for.

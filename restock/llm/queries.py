@@ -89,7 +89,7 @@ def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
 def similar_documents(spark: SparkSession, base: str) -> DataFrame:
     """Every document with its group of documents that share at least 85% of their word 4-grams."""
     docs = _table(spark, base, "documents").select("doc_id", "text")
-    return ngram_join.link_similar(docs)
+    return ngram_join.link_similar(docs, words=4, percent=85)
 
 
 def personal_data(spark: SparkSession, base: str) -> DataFrame:

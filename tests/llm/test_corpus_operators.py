@@ -234,11 +234,11 @@ def test_repeated_runs_of_odd_rows(spark):
     assert line_dedup.remove_repeated_runs(docs.limit(0)).count() == 0
 
 
-def plain_components(docs, percent=85):
+def plain_components(docs, words=4, percent=85):
     sets, ids = {}, {}
     for doc_id, text in docs:
         w = [x for x in re.split(r"[\x20\x09-\x0D]+", lower(text)) if x]
-        sets[doc_id] = {tuple(w[i:i + 4]) for i in range(max(1, len(w) - 3))} if w else set()
+        sets[doc_id] = {tuple(w[i:i + words]) for i in range(max(1, len(w) - words + 1))} if w else set()
         ids[doc_id] = doc_id
     def root(x):
         while ids[x] != x:
@@ -260,24 +260,35 @@ def test_similar_documents(spark, small_dir, documents):
     assert got == plain_components(zip(documents["doc_id"], documents["text"]))
 
 
-def test_similar_texts_near_the_limit(spark):
+@pytest.mark.parametrize("words, percent", [(4, 85), (5, 80)])
+def test_similar_texts_near_the_limit(spark, words, percent):
     rng = np.random.default_rng(5)
     base = [[f"t{rng.integers(10 ** 6)}" for _ in range(120)] for _ in range(4)]
     docs = [(100, None), (101, ""), (102, "one two"), (103, "ONE  two"), (104, "one two three"), (105, " \n")]
     for i in range(90):  # chains of edits, so that similar neighbours lead to dissimilar ends
-        words = base[i % 4]
+        text = base[i % 4]
         for _ in range(rng.integers(1, 4)):
-            words[rng.integers(len(words))] = f"e{rng.integers(10 ** 6)}"
-        docs.append((i, " ".join(words)))
+            text[rng.integers(len(text))] = f"e{rng.integers(10 ** 6)}"
+        docs.append((i, " ".join(text)))
     df = spark.createDataFrame(docs, "doc_id long, text string")
     from restock.llm import ngram_join
-    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in ngram_join.link_similar(df).collect()}
-    assert got == plain_components(docs)
-    odd = ngram_join.link_similar(odd_docs(spark)).toPandas()
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in ngram_join.link_similar(df, words=words, percent=percent).collect()}
+    assert got == plain_components(docs, words, percent)
+    odd = ngram_join.link_similar(odd_docs(spark), words=words, percent=percent).toPandas()
     assert len(odd) == len(ODD_TEXTS) + 2 and set(odd["row"]) == {"kept"}
     assert ngram_join.link_similar(df.limit(0)).count() == 0
 
 
+def test_corpus_keeps_no_copy_with_a_fifth_more_text(spark, tmp_path):
+    import corpus_pipeline
+    # Texts made up for this test.
+    text = " ".join(f"w{i}" for i in range(204))
+    rows = [(1, text), (2, text + "".join(f" more{i}" for i in range(40))), (3, " ".join(f"v{i}" for i in range(204)))]
+    spark.createDataFrame(rows, "doc_id long, text string").coalesce(1).write.parquet(str(tmp_path / "documents"))
+    kept = corpus_pipeline.drop_similar(spark, spark.read.parquet(str(tmp_path / "documents")), str(tmp_path))
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 3]
+
+
 def test_toxicity_chain(spark, small_dir):
     from restock.llm import toxicity
     base = os.path.join(os.path.dirname(small_dir), "sf0.1")
