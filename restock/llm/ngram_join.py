@@ -22,6 +22,7 @@ compared, so no link is lost, and the many loose variants of one text are not al
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -288,10 +289,15 @@ def link_similar(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", wo
 def keep_one_of_each_group(docs: DataFrame, text: str = "text", **options) -> DataFrame:
     """The documents without the further members of each group of linked ones, with their columns as they are.
 
-    ``docs`` must come from a scan of files, which deals out the same rows to the same tasks each time:
-    rows are told apart by where they are read, so null and repeated ids do no harm.
+    Rows are told apart by a number, so null and repeated ids do no harm. A row's number depends on how the
+    rows are dealt out to tasks, which changes when executors come or go. So the rows are written once with
+    their numbers, below the session's shared checkpoint folder, and every step reads them from there.
     """
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.monotonically_increasing_id().alias("number"))
+    spark = docs.sparkSession
+    folder = f"{checkpoint_dir(spark)}/numbered-{uuid.uuid4()}"
+    (docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.monotonically_increasing_id().alias("number"))
+     .write.parquet(folder))
+    rows = spark.read.parquet(folder)
     groups = link_similar(rows.select("number", F.col("row").getField(text).alias("text")), doc_id="number", **options)
     further = groups.where("number != component_id").select("number").checkpoint()
     return unboxed(rows.join(small(further), "number", "left_anti"), docs.columns)

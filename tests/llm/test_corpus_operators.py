@@ -289,6 +289,24 @@ def test_corpus_keeps_no_copy_with_a_fifth_more_text(spark, tmp_path):
     assert sorted(r["doc_id"] for r in kept.collect()) == [1, 3]
 
 
+def test_similar_rows_stay_told_apart_when_files_are_dealt_out_anew(spark, tmp_path):
+    from restock.llm import ngram_join
+    # Texts made up for this test: every third document has a copy.
+    rows = [(i, " ".join(f"d{i - i % 3 // 2}w{j}" for j in range(30))) for i in range(48)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(12, "doc_id").write.parquet(str(tmp_path / "docs"))
+    spread = {"spark.sql.files.maxPartitionBytes": "1k", "spark.sql.files.openCostInBytes": "1k"}
+    before = {k: spark.conf.get(k) for k in spread}
+    kept = ngram_join.keep_one_of_each_group(spark.read.parquet(str(tmp_path / "docs")))
+    try:
+        for k, v in spread.items():
+            spark.conf.set(k, v)
+        texts = [r["text"] for r in kept.collect()]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sorted(texts) == sorted({t for _, t in rows})
+
+
 def test_toxicity_chain(spark, small_dir):
     from restock.llm import toxicity
     base = os.path.join(os.path.dirname(small_dir), "sf0.1")
