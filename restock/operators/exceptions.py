@@ -23,6 +23,8 @@ from restock.operators.ordering import number_within
 from restock.operators.purchasing import has_supplier
 
 DATE_KEY = "business_date"
+#: Alerts on one page of the exception report.
+REPORT_PAGE = 1000
 
 ALERT_FIELDS = ["type", "severity", "supplier", "metric_value", "threshold", "available_stock", "total_demand",
                 "net_demand", "cases_needed", "order_quantity_at_risk", "description", "recommendation"]
@@ -433,20 +435,24 @@ DOCUMENTED_EXCEPTIONS_SQL = _WITH_REPL + """
 """
 
 
-def exception_report(summary: DataFrame, exceptions: DataFrame, generated_at: Column | None = None) -> DataFrame:
-    """The nested exception report of each business date: date, run time, version, summary and ordered alerts.
+def exception_report(summary: DataFrame, exceptions: DataFrame, generated_at: Column | None = None,
+                     page_size: int = REPORT_PAGE) -> DataFrame:
+    """The nested exception report of each business date in pages: date, page, run time, version, summary and ordered alerts.
 
-    A report holds all alerts of its date in one row, so it is meant for
-    delivery of a day's report; the flat, numbered exception list stays the
-    table to query at scale.
+    A page holds up to ``page_size`` alerts, so no row grows with the catalogue. All pages of a date together
+    hold its whole list, in order of ``page`` and position; a date without alerts has one empty page.
     """
     from restock.config import PIPELINE_VERSION
     stamp = generated_at if generated_at is not None else F.current_timestamp()
     fields = [c for c in EXCEPTION_LIST_COLUMNS if c != DATE_KEY]
-    alerts = exceptions.groupBy(DATE_KEY).agg(F.array_sort(F.collect_list(F.struct(*fields))).alias("exceptions"))
+    page = (F.floor((F.col("position") - 1) / page_size) + 1).cast("int")
+    alerts = exceptions.select(DATE_KEY, page.alias("page"), F.struct(*fields).alias("alert"))
+    # Every date has a first page; the null is not collected.
+    first = summary.select(DATE_KEY, F.lit(1).alias("page"), F.lit(None).cast(alerts.schema["alert"].dataType).alias("alert"))
+    pages = alerts.unionByName(first).groupBy(DATE_KEY, "page").agg(F.array_sort(F.collect_list("alert")).alias("exceptions"))
     counts = [c for c in summary.columns if c != DATE_KEY]
-    return (summary.join(alerts, DATE_KEY, "left")
-            .select(F.col(DATE_KEY).alias("report_date"), stamp.cast("timestamp").alias("generated_at"),
+    # The summary has one row per date, and broadcasting it keeps the pages of a date in different tasks.
+    return (pages.join(F.broadcast(summary), DATE_KEY)
+            .select(F.col(DATE_KEY).alias("report_date"), "page", stamp.cast("timestamp").alias("generated_at"),
                     F.lit(PIPELINE_VERSION).alias("pipeline_version"),
-                    F.struct(*counts).alias("summary"),
-                    F.coalesce("exceptions", F.array().cast(alerts.schema["exceptions"].dataType)).alias("exceptions")))
+                    F.struct(*counts).alias("summary"), "exceptions"))

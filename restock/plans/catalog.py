@@ -437,7 +437,7 @@ def stock_cover(spark: SparkSession, base: str) -> DataFrame:
 
 
 def exception_report(spark: SparkSession, base: str, generated_at: str | None = None) -> DataFrame:
-    """The nested exception report of each business date: summary and the ordered alerts."""
+    """The nested exception report of each business date in pages: summary and the ordered alerts."""
     repl = _materialised(_repl(_t(spark, base)))
     stamp = F.lit(generated_at).cast("timestamp") if generated_at else None
     return ex.exception_report(ex.exception_summary(repl), ex.exception_list(repl), stamp)

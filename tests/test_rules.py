@@ -161,6 +161,20 @@ def test_exception_report_holds_the_ordered_list(spark):
     assert report["summary"]["total_exceptions"] == len(report["exceptions"])
 
 
+def test_exception_report_pages_are_bounded_and_whole(spark):
+    df = _alert_lines(spark, [(f"p{i}", 3500, 100, 3400, 6000, None) for i in range(5)])
+    listed = ex.exception_list(df)
+    summary = ex.exception_summary(df)
+    quiet = summary.withColumn("business_date", F.date_add("business_date", 1))
+    report = ex.exception_report(summary.union(quiet), listed, page_size=4).orderBy("report_date", "page").collect()
+    total = listed.count()
+    pages = [r for r in report if r["report_date"] == D]
+    assert [r["page"] for r in pages] == list(range(1, -(-total // 4) + 1)) and len(pages) > 1
+    assert all(len(r["exceptions"]) <= 4 and r["summary"]["total_exceptions"] == total for r in pages)
+    assert [e["position"] for r in pages for e in r["exceptions"]] == list(range(1, total + 1))
+    assert [(r["page"], r["exceptions"]) for r in report if r["report_date"] != D] == [(1, [])]
+
+
 def test_document_name(spark):
     row = spark.range(1).select(pu.document_name(F.lit("Vale & Sons/North"), F.lit(D)).alias("n")).first()
     assert row["n"] == "Vale_&_Sons-North_2026-03-02.json"
