@@ -2,8 +2,9 @@
 
 Each source gets a target number of words. Where the target is more than the source holds, every
 document first gets the whole copies that are certain; the rest of the target is a sample. Documents
-are ranked by their random odds divided by the inclusion odds of their source, and each source takes
-its documents in that order until its words are used up. The document that no longer fits is left
+are ranked by their random odds divided by their own inclusion odds, and each source takes its documents
+in that order until its words are used up. Longer documents carry more of the source's words and have
+higher odds, set so that the expected words of the sample are the rest of the target. The document that no longer fits is left
 out, and smaller ones further down the order fill the gap in further passes.
 
 Only one narrow row for each document (source, rank, words) is materialised. A pass ends in a single
@@ -32,14 +33,16 @@ def word_count(text: Column) -> Column:
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[int], most: int) -> DataFrame:
-    """One row per source with its ``source_size`` and ``target``.
+    """One row per source with its ``source_size``, ``target``, ``largest`` size and ``typical`` size (the mean over words).
 
     Sources in code point order, null last, take the weights in turn. All targets together equal all
     sizes; no target exceeds ``most`` times its source's size, and what is cut off there is shared
     among the others by weight. ``sizes`` has columns source and size.
     """
+    squared = F.col("size").cast("decimal(18,0)") * F.col("size").cast("decimal(18,0)")
     by_name = Window.orderBy(F.col("source").asc_nulls_last())
-    found = (sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    found = (sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.max("size").alias("largest"), F.sum(squared).alias("squares"))
+             .withColumn("typical", F.try_divide(F.col("squares").cast("double"), F.col("source_size")))
              .withColumn("weight", F.get(F.array(*[F.lit(float(w)) for w in weights]),
                                          (F.row_number().over(by_name) - 1) % len(weights)))
              .withColumn("cap", F.col("source_size") * float(most)))
@@ -49,13 +52,25 @@ def source_targets(sizes: DataFrame, weights: Sequence[int], most: int) -> DataF
     level = (F.sum("source_size").over(Window.partitionBy()) - F.coalesce(F.sum("cap").over(before), F.lit(0.0))) / F.sum("weight").over(after)
     levelled = found.withColumn("level", level).withColumn("capped", F.col("cap") <= F.col("weight") * F.col("level"))
     shared = F.max(F.when(~F.col("capped"), F.col("level"))).over(Window.partitionBy())
-    return levelled.select("source", "source_size",
+    return levelled.select("source", "source_size", "largest", "typical",
                            F.when(F.col("capped"), F.col("cap")).otherwise(F.col("weight") * shared).alias("target"))
 
 
-def _rank(chance: Column, odds: Column) -> Column:
+def _inclusion(size: Column, sample: Column) -> Column:
+    """How likely a document is in the sample of its source: between 0 and 1, and more for a longer one.
+
+    Weighted by size, the differences from the typical size cancel out, so the expected words are the
+    ``part`` of the source that is wanted. Documents without words have the rate of their source.
+    """
+    part = sample["part"]
+    longer = F.when(size > 0, (size - sample["typical"]) / sample["largest"]).otherwise(0.0)
+    return part + part * (1 - part) * longer
+
+
+def _rank(chance: Column, size: Column, sample: Column) -> Column:
     """Random odds over inclusion odds, mapped from 0..infinity to 0..1."""
-    ratio = F.try_divide(chance / (1 - chance), odds)
+    included = _inclusion(size, sample)
+    ratio = F.try_divide(chance / (1 - chance), included / (1 - included))
     return F.coalesce(ratio / (1 + ratio), F.lit(1.0))
 
 
@@ -82,7 +97,7 @@ def _next_cut(ranked: DataFrame, plan: DataFrame) -> DataFrame:
     cut = full.unionByName(inside).groupBy(F.col("s").alias("c")).agg(F.max("words").alias("words"), F.max("rank").alias("rank"))
     joined = plan.join(cut, F.col("source").eqNullSafe(F.col("c")), "left")
     rank = F.coalesce("rank", F.lit(-1.0))
-    return joined.select("source", "source_size", "target", "whole", "odds",
+    return joined.select("source", "source_size", "target", "whole", "sample",
                          (F.col("gap") - F.coalesce("words", F.lit(0))).alias("gap"),
                          F.concat("cuts", F.array(F.struct(F.col("gap").alias("limit"), rank.alias("rank")))).alias("cuts"))
 
@@ -104,17 +119,17 @@ def plan_copies(docs: DataFrame, size: Column, key: Column, source: str = "sourc
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(1.0))
     rest = F.col("rate") - F.col("whole")
     plan = (source_targets(narrow, weights, most).withColumn("rate", rate).withColumn("whole", F.floor("rate"))
-            .select("source", "source_size", "target", "whole", (rest / (1 - rest)).alias("odds"),
+            .select("source", "source_size", "target", "whole", F.struct(rest.alias("part"), "typical", "largest").alias("sample"),
                     (F.col("target") - F.col("whole") * F.col("source_size")).alias("gap"),
                     F.array().cast("array<struct<limit:double,rank:double>>").alias("cuts")).checkpoint())
-    lookup = plan.select(F.col("source").alias("o"), "odds")
+    lookup = plan.select(F.col("source").alias("o"), "sample")
     ranked = (join_lookup(narrow, lookup, F.col("source").eqNullSafe(F.col("o")))
-              .select("source", "size", _rank(F.col("chance"), F.col("odds")).alias("rank")))
+              .select("source", "size", _rank(F.col("chance"), F.col("size"), F.col("sample")).alias("rank")))
     for _ in range(PASSES):
         plan = _next_cut(ranked, plan).checkpoint()
     p = plan.withColumnRenamed("source", "s")
     mixed = (join_lookup(sized, p, F.col("source").eqNullSafe(F.col("s")))
-             .withColumn("rank", _rank(F.col("chance"), F.col("odds"))))
+             .withColumn("rank", _rank(F.col("chance"), F.col("size"), F.col("sample"))))
     extra = F.when(F.col("size") > 0, _chosen(F.col("cuts"), F.col("size"), F.col("rank"))).otherwise(F.col("rank") <= 0.5)
     return unboxed(mixed, docs.columns, size=F.col("size"), source_size=F.col("source_size"), target=F.col("target"),
                    copies=(F.col("whole") + extra.cast("long")).cast("int"))

@@ -181,6 +181,16 @@ def test_source_mix(spark, small_dir):
     assert (got["taken"] <= 3 * got["size"]).all()
 
 
+def test_longer_documents_are_more_likely_in_the_mix(spark):
+    rows = spark.range(8000).select("id", F.when(F.col("id") % 2 == 0, "a").otherwise("b").alias("source"),
+                                    F.when(F.col("id") % 4 < 2, 10).otherwise(100).cast("long").alias("words"))
+    planned = mixing.plan_copies(rows, F.col("words"), F.col("id"), weights=(1, 3)).where("source = 'a'").toPandas()
+    rates = planned.groupby("words")["copies"].mean()
+    # Half of the words are wanted: 0.5 + 0.25 * (size - typical size) / 100.
+    assert rates[10] == pytest.approx(0.295, abs=0.05) and rates[100] == pytest.approx(0.52, abs=0.05)
+    assert 0 <= planned["target"].iloc[0] - (planned["words"] * planned["copies"]).sum() < 10
+
+
 def test_mix_of_odd_rows(spark):
     docs = odd_docs(spark)
     mixed = mixing.mix(docs, mixing.word_count(F.col("text")), F.xxhash64("doc_id", "text"))
