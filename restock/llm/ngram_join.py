@@ -31,6 +31,7 @@ from pyspark import Broadcast, StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from restock.llm.components import merge_groups
 from restock.llm.frames import join_lookup, small, unboxed
 from restock.session import checkpoint_dir
 
@@ -158,25 +159,6 @@ def _against_hubs(pairs: DataFrame, sets: DataFrame, percent: int, counts: Broad
     return found.select("node", "hub", "found.*")
 
 
-def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """``labels`` (node, label) after joining the groups that the links connect."""
-    at_a, at_b = [labels.select(F.col("node").alias(x), F.col("label").alias(f"l{x}")) for x in "ab"]
-    edges = links.join(at_a, "a").join(at_b, "b").where("la != lb").select("la", "lb").distinct().checkpoint()
-    while not edges.isEmpty():
-        both = edges.union(edges.select("lb", "la"))
-        # Every group takes the smallest label next to it, then that one's own new label.
-        hooks = (both.groupBy("la").agg(F.min("lb").alias("to")).select(F.col("la").alias("old"), F.least("la", "to").alias("new")))
-        hooks = hooks.checkpoint()
-        onward = hooks.select(F.col("old").alias("new"), F.col("new").alias("next"))
-        hooks = hooks.join(onward, "new", "left").select("old", F.coalesce("next", "new").alias("new")).checkpoint()
-        labels = (labels.join(hooks, F.col("label") == F.col("old"), "left")
-                  .select("node", F.coalesce("new", "label").alias("label")).checkpoint())
-        for side in ("la", "lb"):
-            edges = edges.join(hooks, F.col(side) == F.col("old")).withColumn(side, F.col("new")).select("la", "lb")
-        edges = edges.where("la != lb").distinct().checkpoint()
-    return labels
-
-
 def _hubs(shared: DataFrame) -> DataFrame:
     """``shared`` with the ``hub`` of every column: of the sets that hold it, the one with the most widely held columns."""
     held = shared.groupBy("gram").agg(F.count(F.lit(1)).alias("n"))
@@ -205,7 +187,7 @@ def _linked_groups(shared: DataFrame, sets: DataFrame, percent: int, counts: Bro
     labels = shared.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint()
     beside = _against_hubs(_hubs_to_compare(held, percent), sets, percent, counts).withColumn(
         "linked", (100 + percent) * F.col("overlap") >= percent * (F.col("size") + F.col("hub_size"))).checkpoint()
-    labels = _merged(labels, beside.where("linked").select(F.col("node").alias("a"), F.col("hub").alias("b")))
+    labels = merge_groups(labels, beside.where("linked").select(F.col("node").alias("a"), F.col("hub").alias("b")))
 
     # Sets that share a column outside their hub.
     outside = beside.join(labels, "node").select("hub", "node", "size", "label", F.explode("outside").alias("gram"))
@@ -223,7 +205,7 @@ def _linked_groups(shared: DataFrame, sets: DataFrame, percent: int, counts: Bro
     inside = (within.where("NOT linked").join(smaller, "gram").where("node != b AND label != label_b")
               .where((100 + percent) * F.least("overlap", "overlap_b") >= percent * (F.col("size") + F.col("size_b")))
               .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")))
-    return _merged(labels, _verified(pairs.union(inside).distinct().checkpoint(), sets, percent))
+    return merge_groups(labels, _verified(pairs.union(inside).distinct().checkpoint(), sets, percent))
 
 
 def link_similar(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", words: int = WORDS, percent: int = PERCENT) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from restock.llm import decontamination, exact_dedup, language_id, line_dedup, mixing, ngram_join, sharding, toxicity, url_filter
+from restock.llm import decontamination, exact_dedup, language_id, line_dedup, mixing, ngram_join, sharding, simhash, toxicity, url_filter
 from restock.llm import personal_data as pii
 from restock.llm.frames import lower_ascii
 from restock.llm.url_filter import ALLOW, BLOCK, UrlRule
@@ -92,6 +92,11 @@ def similar_documents(spark: SparkSession, base: str) -> DataFrame:
     return ngram_join.link_similar(docs, words=4, percent=85)
 
 
+def near_copies(spark: SparkSession, base: str) -> DataFrame:
+    """Every document with its SimHash fingerprint and its group of documents with nearly the same one."""
+    return simhash.link_near_copies(_table(spark, base, "documents").select("doc_id", "text"))
+
+
 def personal_data(spark: SparkSession, base: str) -> DataFrame:
     """Where every document holds personal data, and how often each certain kind occurs."""
     found = pii.find_personal_data(_table(spark, base, "documents").select("doc_id", "text"))
