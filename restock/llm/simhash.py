@@ -121,12 +121,14 @@ def _links(prints: DataFrame, bits: int, group: int) -> DataFrame:
             out.append([{"a": x, "b": y} for x, y in zip(a.view(np.int64).tolist(), b.view(np.int64).tolist())])
         return pd.Series(out, dtype=object)
 
-    links, crowded, masks = None, prints.select("node", F.lit(0).cast("long").alias("mask")), [0]
+    @F.pandas_udf("array<long>")
+    def finer(masks: pd.Series) -> pd.Series:
+        known = {m: [_signed((m | q) & (1 << 64) - 1) for q in quarters(~m & (1 << 64) - 1)] for m in set(masks)}
+        return masks.map(known)
+
+    links, crowded = None, prints.select("node", F.lit(0).cast("long").alias("mask"))
     while True:
-        further = {m: [m | q for q in quarters(~m & (1 << 64) - 1)] for m in masks}
-        choices = F.create_map(*[x for m, parts in further.items()
-                                 for x in (F.lit(_signed(m)), F.array(*[F.lit(_signed(p)).cast("long") for p in parts]))])
-        dealt = crowded.select("node", F.explode(F.element_at(choices, F.col("mask"))).alias("mask"))
+        dealt = crowded.select("node", F.explode(finer("mask")).alias("mask"))
         dealt = dealt.withColumn("key", F.col("node").bitwiseAND(F.col("mask")))
         if links is not None:  # Two ways lead to the same mask at times.
             dealt = dealt.distinct()
@@ -135,7 +137,7 @@ def _links(prints: DataFrame, bits: int, group: int) -> DataFrame:
         found = (dealt.where(F.col("n") <= group).groupBy("mask", "key").agg(F.collect_list("node").alias("members"))
                  .select(F.inline(connected("members"))))
         links = found if links is None else links.union(found)
-        crowded, masks = dealt.where(F.col("n") > group).select("node", "mask"), [p for parts in further.values() for p in parts]
+        crowded = dealt.where(F.col("n") > group).select("node", "mask")
         if crowded.isEmpty():
             return links.distinct()
 
@@ -148,8 +150,8 @@ def link_near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id"
     the smallest id that links lead to. Texts without words, null ones included, have the fingerprint zero and link like
     others. A null id takes the id of its group. The text is not returned; input columns named like results are replaced.
     """
-    if not 0 <= bits <= BITS:
-        raise ValueError(f"bits must be between 0 and {BITS}")
+    if not 0 <= bits <= BITS or group < 1 << BITS:
+        raise ValueError(f"bits must be between 0 and {BITS}, group {1 << BITS} or more")
     checkpoint_dir(docs.sparkSession)
     names = [c for c in docs.columns if c != text]
 
