@@ -229,12 +229,14 @@ def link_similar(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", wo
             grams = shingle_hashes(value, words)
             need = _least_partner(len(grams), percent)
             order = np.argsort(counts.value[_buckets(grams)], kind="stable")
-            rows.append((_set_id(grams), len(grams), grams[order[:len(grams) - need + 1 + len(grams) // LONGER]].tobytes()))
+            # Half of each hash is enough here. Two columns that look the same by it only add pairs to compare.
+            first = grams[order[:len(grams) - need + 1 + len(grams) // LONGER]].astype(np.uint32)
+            rows.append((_set_id(grams), len(grams), first.tobytes()))
         return pd.DataFrame(rows, columns=["node", "size", "first"])
 
-    @F.pandas_udf("array<long>")
+    @F.pandas_udf("array<int>")
     def columns_of(packed: pd.Series) -> pd.Series:
-        return pd.Series([np.frombuffer(p, np.int64) for p in packed], dtype=object)
+        return pd.Series([np.frombuffer(p, np.int32) for p in packed], dtype=object)
 
     @F.pandas_udf("binary")
     def whole_row(values: pd.Series) -> pd.Series:

@@ -11,7 +11,7 @@ their ids); every document is then scored as a whole in one pass without a shuff
 from __future__ import annotations
 
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from restock.llm.decontamination import NORMALISED
 from restock.llm.frames import boxed, unboxed
+from restock.session import checkpoint_dir
 
 BUCKETS = 1 << 18
 #: Word beginnings of these lengths in bytes are features beside whole words.
@@ -91,51 +92,67 @@ def _association(seen: np.ndarray, with_category: np.ndarray, mean: float) -> np
     return np.where(seen < 5, 0, np.abs(with_category - seen * mean) / np.sqrt(seen * mean * (1 - mean) + 1))
 
 
-def _worth_keeping(features: Sequence[bytes], truths: np.ndarray) -> np.ndarray:
+def _worth_keeping(seen: np.ndarray, with_category: np.ndarray, means: np.ndarray) -> np.ndarray:
     """The features that any model may want: a few times as many for each category as a model uses."""
-    seen, with_category = np.zeros(BUCKETS), np.zeros((truths.shape[1], BUCKETS))
-    for packed, truth in zip(features, truths):
-        row = np.frombuffer(packed, np.uint32)
-        np.add.at(seen, row, 1)
-        for k in np.flatnonzero(truth):
-            np.add.at(with_category[k], row, 1)
     keep = np.zeros(BUCKETS, bool)
-    for k, mean in enumerate(np.clip(truths.mean(axis=0) if len(truths) else np.zeros(truths.shape[1]), 1e-4, 1 - 1e-4)):
-        keep[np.argsort(-_association(seen, with_category[k], mean), kind="stable")[:4 * SELECTED]] = True
+    for found, mean in zip(with_category, np.clip(means, 1e-4, 1 - 1e-4)):
+        keep[np.argsort(-_association(seen, found, mean), kind="stable")[:4 * SELECTED]] = True
     return keep
 
 
+def _feature_counts(rows: DataFrame, categories: int) -> tuple[np.ndarray, np.ndarray]:
+    """How often each feature occurs in all rows, and in those of each category; counted in the executors."""
+    truths = [f"c{i}" for i in range(categories)]
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((categories + 1, BUCKETS))
+        for batch in batches:
+            for packed, truth in zip(batch["features"], batch[truths].to_numpy(float)):
+                row = np.frombuffer(packed, np.uint32)
+                for k in (0, *np.flatnonzero(truth) + 1):
+                    np.add.at(total[k], row, 1)
+        filled = np.flatnonzero(total[0])
+        yield pd.DataFrame({"feature": filled} | {f"n{k}": total[k, filled] for k in range(categories + 1)})
+
+    names = [f"n{k}" for k in range(categories + 1)]
+    found = (rows.mapInPandas(count, ", ".join(["feature long", *[f"{n} double" for n in names]]))
+             .groupBy("feature").agg(*[F.sum(n).alias(n) for n in names]).toPandas())
+    total = np.zeros((categories + 1, BUCKETS))
+    total[:, found["feature"].to_numpy(int)] = found[names].to_numpy(float).T
+    return total[0], total[1:]
+
+
 class _Rows:
-    """Sparse rows of feature counts, of the features to keep."""
+    """Sparse rows of features with their counts."""
 
-    def __init__(self, features: Sequence[bytes], keep: np.ndarray):
-        parts = [row[keep[row]] for row in (np.frombuffer(f, np.uint32) for f in features)]
+    def __init__(self, packed: Sequence[bytes]):
+        parts = [np.frombuffer(p, np.uint32).reshape(2, -1) for p in packed]
         self.n = len(parts)
-        self.column = np.concatenate(parts).astype(np.int64) if parts else np.zeros(0, np.int64)
-        self.row = np.repeat(np.arange(self.n), [len(p) for p in parts])
+        self.column, self.count = np.concatenate([np.zeros((2, 0), np.uint32), *parts], axis=1).astype(np.int64)
+        self.row = np.repeat(np.arange(self.n), [p.shape[1] for p in parts])
 
     def score(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.row, weights=weights[self.column], minlength=self.n)
+        return np.bincount(self.row, weights=weights[self.column] * self.count, minlength=self.n)
 
     def fit(self, name: str, use: np.ndarray, truth: np.ndarray, earlier: np.ndarray, steps: int = 200) -> Link:
         """Logistic regression on the rows marked in ``use``, by gradient steps with adaptive rates (Adam)."""
         total, mean = max(use.sum(), 1), np.clip(truth[use].mean() if use.any() else 0.0, 1e-4, 1 - 1e-4)
         own = use[self.row]
-        seen = np.bincount(self.column[own], minlength=BUCKETS)
-        with_category = np.bincount(self.column[own], weights=truth[self.row[own]], minlength=BUCKETS)
+        seen = np.bincount(self.column[own], weights=self.count[own], minlength=BUCKETS)
+        with_category = np.bincount(self.column[own], weights=truth[self.row[own]] * self.count[own], minlength=BUCKETS)
         chosen = np.argsort(-_association(seen, with_category, mean), kind="stable")[:SELECTED]
         place = np.full(BUCKETS, -1)
         place[chosen] = np.arange(len(chosen))
         held = own & (place[self.column] >= 0)
-        column, row = place[self.column[held]], self.row[held]
+        column, row, count = place[self.column[held]], self.row[held], self.count[held]
         size, n_earlier = len(chosen), earlier.shape[1]
         weights = np.zeros(size + n_earlier + 1)
         weights[-1] = np.log(mean / (1 - mean))
         slope, spread = np.zeros_like(weights), np.zeros_like(weights)
         for step in range(1, steps + 1):
-            score = np.bincount(row, weights=weights[column], minlength=self.n) + earlier @ weights[size:-1] + weights[-1]
+            score = np.bincount(row, weights=weights[column] * count, minlength=self.n) + earlier @ weights[size:-1] + weights[-1]
             error = np.where(use, 1 / (1 + np.exp(-np.clip(score, -50, 50))) - truth, 0) / total
-            gradient = np.concatenate([np.bincount(column, weights=error[row], minlength=size), error @ earlier, [error.sum()]])
+            gradient = np.concatenate([np.bincount(column, weights=error[row] * count, minlength=size), error @ earlier, [error.sum()]])
             gradient[:-1] += 1e-4 * weights[:-1]
             slope, spread = 0.9 * slope + 0.1 * gradient, 0.999 * spread + 0.001 * gradient ** 2
             weights -= 0.1 * (slope / (1 - 0.9 ** step)) / (np.sqrt(spread / (1 - 0.999 ** step)) + 1e-8)
@@ -159,7 +176,8 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: dict[str, str],
                 key: str = "doc_id", max_rows: int = MAX_ROWS) -> ToxicityChain:
     """Learns ``categories`` in their order from the labels, each a condition on them in SQL.
 
-    Rows without a text or with a null category are not learnt from. Without any labelled rows every
+    Rows without a text or with a null category are not learnt from. Of labels or texts with the same key
+    any one is used, so reruns over repeated keys may differ. Without any labelled rows every
     probability is near zero and nothing is marked.
     """
 
@@ -171,11 +189,20 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: dict[str, str],
     known = labels.select(F.col(key).alias("key"), *wanted).dropna().dropDuplicates(["key"])
     sample = known.orderBy(F.xxhash64("key"), "key").limit(max_rows)
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where("text IS NOT NULL")
-    found = (texts.join(F.broadcast(sample), "key").withColumn("features", features("text")).drop("text")
-             .toPandas().sort_values("key", kind="stable").drop_duplicates("key"))
-    features = found.pop("features").to_numpy()
-    keep = _worth_keeping(features, found[[f"c{i}" for i in range(len(categories))]].to_numpy(float))
-    rows, links = _Rows(features, keep), []
+    checkpoint_dir(docs.sparkSession)
+    found = texts.join(F.broadcast(sample), "key").withColumn("features", features("text")).drop("text").checkpoint()
+    # Whole texts have any number of features. Only the few that a model may use come to the driver.
+    seen, with_category = _feature_counts(found, len(categories))
+    means = found.agg(*[F.coalesce(F.avg(f"c{i}"), F.lit(0.0)) for i in range(len(categories))]).first()
+    keep = docs.sparkSession.sparkContext.broadcast(_worth_keeping(seen, with_category, np.array(means)))
+
+    @F.pandas_udf("binary")
+    def kept(packed: pd.Series) -> pd.Series:
+        rows = [np.unique(row[keep.value[row]], return_counts=True) for row in (np.frombuffer(p, np.uint32) for p in packed)]
+        return pd.Series([np.stack([column, count.astype(np.uint32)]).tobytes() for column, count in rows], dtype=object)
+
+    found = found.withColumn("features", kept("features")).toPandas().sort_values("key", kind="stable").drop_duplicates("key")
+    rows, links = _Rows(found.pop("features").to_numpy()), []
     fold = np.array([zlib.crc32(str(k).encode()) % FOLDS for k in found["key"]], int)
     earlier = np.zeros((rows.n, 0))
     for i, name in enumerate(categories):
