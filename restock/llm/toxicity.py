@@ -10,6 +10,7 @@ their ids); every document is then scored as a whole in one pass without a shuff
 
 from __future__ import annotations
 
+import pickle
 import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
@@ -172,6 +173,24 @@ def _best_threshold(chance: np.ndarray, truth: np.ndarray) -> float:
     return float((chance[order][best] + below) / 2)
 
 
+def _fit_chain(found: pd.DataFrame, categories: Sequence[str]) -> ToxicityChain:
+    """The chain from rows of ``key``, ``c0``, ``c1``, ... and packed ``features``."""
+    found = found.sort_values("key", kind="stable").drop_duplicates("key")
+    rows, links = _Rows(found["features"].to_numpy()), []
+    fold = np.array([zlib.crc32(str(k).encode()) % FOLDS for k in found["key"]], int)
+    earlier = np.zeros((rows.n, 0))
+    for i, name in enumerate(categories):
+        truth, unseen = found[f"c{i}"].to_numpy(float), np.zeros(rows.n)
+        for k in range(FOLDS):
+            part = rows.fit(name, fold != k, truth, earlier)
+            unseen[fold == k] = part.chance(rows.score(part.weights), earlier)[fold == k]
+        link = rows.fit(name, np.ones(rows.n, bool), truth, earlier)
+        link.threshold = _best_threshold(unseen, truth) if truth.any() else 1.0
+        links.append(link)
+        earlier = np.column_stack([earlier, unseen])
+    return ToxicityChain(links)
+
+
 def train_chain(docs: DataFrame, labels: DataFrame, categories: dict[str, str], text: str = "text",
                 key: str = "doc_id", max_rows: int = MAX_ROWS) -> ToxicityChain:
     """Learns ``categories`` in their order from the labels, each a condition on them in SQL.
@@ -201,20 +220,16 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: dict[str, str],
         rows = [np.unique(row[keep.value[row]], return_counts=True) for row in (np.frombuffer(p, np.uint32) for p in packed)]
         return pd.Series([np.stack([column, count.astype(np.uint32)]).tobytes() for column, count in rows], dtype=object)
 
-    found = found.withColumn("features", kept("features")).toPandas().sort_values("key", kind="stable").drop_duplicates("key")
-    rows, links = _Rows(found.pop("features").to_numpy()), []
-    fold = np.array([zlib.crc32(str(k).encode()) % FOLDS for k in found["key"]], int)
-    earlier = np.zeros((rows.n, 0))
-    for i, name in enumerate(categories):
-        truth, unseen = found[f"c{i}"].to_numpy(float), np.zeros(rows.n)
-        for k in range(FOLDS):
-            part = rows.fit(name, fold != k, truth, earlier)
-            unseen[fold == k] = part.chance(rows.score(part.weights), earlier)[fold == k]
-        link = rows.fit(name, np.ones(rows.n, bool), truth, earlier)
-        link.threshold = _best_threshold(unseen, truth) if truth.any() else 1.0
-        links.append(link)
-        earlier = np.column_stack([earlier, unseen])
-    return ToxicityChain(links)
+    names = list(categories)
+    columns = ["key", *[f"c{i}" for i in range(len(names))], "features"]
+
+    def fitted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        chain = _fit_chain(pd.concat([pd.DataFrame(columns=columns), *batches], ignore_index=True), names)
+        yield pd.DataFrame({"chain": [pickle.dumps(chain)]})
+
+    # One task fits the chain, as the sample and the features are bounded; the driver only gets the weights.
+    trained = found.withColumn("features", kept("features")).select(*columns).repartition(1).mapInPandas(fitted, "chain binary").first()
+    return pickle.loads(trained["chain"]) if trained else _fit_chain(pd.DataFrame(columns=columns), names)
 
 
 def score_toxicity(docs: DataFrame, chain: ToxicityChain, text: str = "text", result: str = "toxic") -> DataFrame:
