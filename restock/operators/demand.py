@@ -12,6 +12,8 @@ measured size is small. Hot SKUs are absorbed by map-side partial sums.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -113,15 +115,16 @@ def orderable_master(master: DataFrame) -> DataFrame:
     return master.where(F.col("case_size") > 0)
 
 
-def net_demand_lines(demand: DataFrame, stock: DataFrame, master: DataFrame) -> DataFrame:
+def net_demand_lines(demand: DataFrame, stock: DataFrame, master: DataFrame, run: Sequence[str] = ()) -> DataFrame:
     """Demand set against stock and safety stock, one row per rule, positive net only.
 
     ``demand`` has (business_date, sku, total_demand); ``stock`` has
     (business_date, sku, available_stock). SKUs without demand never appear;
-    SKUs unknown to the catalogue, or with no positive case size, drop out.
+    SKUs unknown to the catalogue, or with no positive case size, drop out. Both may hold
+    several runs of a date side by side, told apart by the columns in ``run``.
     """
     joined = (
-        demand.join(stock, [DATE_KEY, "sku"], "left")
+        demand.join(stock, [*run, DATE_KEY, "sku"], "left")
         .withColumn("available_stock", F.coalesce("available_stock", F.lit(0)).cast("bigint"))
         .join(orderable_master(master), "sku", "inner")
     )
@@ -390,17 +393,17 @@ TRAILING_REPLENISHMENT_SQL = REPLENISHMENT_SQL.replace(
           f"(SELECT business_date, sku, demand_7d AS total_demand FROM ({_TRAILING_SQL}) WHERE demand_7d > 0) d LEFT JOIN")
 
 
-def demand_from_lines(lines: DataFrame) -> DataFrame:
+def demand_from_lines(lines: DataFrame, run: Sequence[str] = ()) -> DataFrame:
     """Demand per business date and SKU from landed order lines (one row per item)."""
     return (lines.where(F.col(DATE_KEY).isNotNull() & F.col("sku").isNotNull())
-            .groupBy(DATE_KEY, "sku")
+            .groupBy(*run, DATE_KEY, "sku")
             .agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("total_demand")))
 
 
-def stock_from_rows(rows: DataFrame) -> DataFrame:
+def stock_from_rows(rows: DataFrame, run: Sequence[str] = ()) -> DataFrame:
     """Stock per business date and SKU from landed stock rows."""
     return (rows.where(F.col(DATE_KEY).isNotNull() & F.col("sku").isNotNull())
-            .groupBy(DATE_KEY, "sku")
+            .groupBy(*run, DATE_KEY, "sku")
             .agg(F.coalesce(F.sum("quantity_on_hand"), F.lit(0)).cast("bigint").alias("available_stock")))
 
 

@@ -68,7 +68,10 @@ def _bands(duration: Column, success: Column, files: Column, exceptions: Column,
 
 
 def run_health(run_log: DataFrame, lake_files: DataFrame, summary: DataFrame) -> DataFrame:
-    """Grade each run date healthy, warning or critical from its latest attempt, files received and alerts."""
+    """Grade each run date healthy, warning or critical from its latest attempt, files received and alerts.
+
+    The limits for files are those of a week, so the files of the run date and the six days before it count.
+    """
     latest = run_log.groupBy("run_date").agg(F.max_by(F.struct("attempt", "started_at", "finished_at",
                                                                 "tasks_total", "tasks_succeeded"),
                                                        F.col("attempt")).alias("r"))
@@ -76,8 +79,9 @@ def run_health(run_log: DataFrame, lake_files: DataFrame, summary: DataFrame) ->
                          (F.unix_micros(F.col("r.finished_at")) - F.unix_micros(F.col("r.started_at")))
                          .cast("double").alias("_us"),
                          F.try_divide(F.col("r.tasks_succeeded") * 100.0, F.col("r.tasks_total")).alias("success_pct"))
-    files = feed_files(lake_files).groupBy(F.col("file_date").alias("run_date")).agg(
-        F.count(F.lit(1)).alias("_files"))
+    per_day = feed_files(lake_files).groupBy("file_date").agg(F.count(F.lit(1)).alias("_n"))
+    files = (per_day.select(F.explode(F.sequence("file_date", F.date_add("file_date", 6))).alias("run_date"), "_n")
+             .groupBy("run_date").agg(F.sum("_n").alias("_files")))
     alerts = summary.select(F.col(DATE_KEY).alias("run_date"), "exceptions_total", "exceptions_critical")
     joined = runs.join(files, "run_date", "left").join(alerts, "run_date", "left").select(
         "run_date", "attempt", (F.col("_us") / 1e6).alias("duration_s"), "success_pct",

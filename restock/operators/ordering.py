@@ -49,6 +49,28 @@ def number_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[Colu
     )
 
 
+def running_totals(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], **values: Column) -> DataFrame:
+    """Adds, under each name, the sum of a value over all earlier rows of the group; 0 for the first.
+
+    Like the numbering above, the sum is taken piece by piece and shifted by the totals of earlier pieces, so a
+    hot group is spread over tasks. Rows that tie in the whole order may change places.
+    """
+    spark = df.sparkSession
+    keys = [*[F.col(c).asc_nulls_first() for c in group_cols], *order]
+    checkpoint_dir(spark)
+    placed = (df.withColumns({f"_v_{n}": v for n, v in values.items()})
+              .repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys).sortWithinPartitions(*keys)
+              .withColumn("_at", F.monotonically_increasing_id()).withColumn("_piece", F.shiftright("_at", 33)).checkpoint())
+    earlier_pieces = Window.partitionBy(*group_cols).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = placed.groupBy("_piece", *group_cols).agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in values])
+    pieces = pieces.select(*[F.col(c).alias(f"_o_{c}") for c in ["_piece", *group_cols]],
+                           *[F.coalesce(F.sum(f"_t_{n}").over(earlier_pieces), F.lit(0)).alias(f"_b_{n}") for n in values])
+    on = [placed[c].eqNullSafe(pieces[f"_o_{c}"]) for c in ["_piece", *group_cols]]
+    earlier_rows = Window.partitionBy("_piece", *group_cols).orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+    within = placed.withColumns({f"_w_{n}": F.coalesce(F.sum(f"_v_{n}").over(earlier_rows), F.lit(0)) for n in values})
+    return within.join(pieces, on).select(*df.columns, *[(F.col(f"_w_{n}") + F.col(f"_b_{n}")).alias(n) for n in values])
+
+
 def top_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], k: int,
                name: str = "rank") -> DataFrame:
     w = Window.partitionBy(*group_cols).orderBy(*order)

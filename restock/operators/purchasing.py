@@ -27,6 +27,14 @@ def orderable(repl: DataFrame) -> DataFrame:
     return repl.where(has_supplier(F.col("supplier_name")))
 
 
+def from_supplier(repl: DataFrame, supplier_name: str) -> DataFrame:
+    """Reorder lines of the suppliers with exactly this name, which must not be empty.
+
+    Line numbers are given within a supplier's order, so they are the same as among all suppliers.
+    """
+    return orderable(repl).where(F.col("supplier_name") == F.lit(supplier_name))
+
+
 def orderable_lines(repl: DataFrame) -> DataFrame:
     """Per business date, lines and units that can be ordered and those held back."""
     ok = has_supplier(F.col("supplier_name"))

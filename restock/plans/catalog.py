@@ -6,22 +6,28 @@ is computed until the caller acts on it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restock.operators import analytics as an
+from restock.operators import deliveries as de
 from restock.operators import demand as dm
 from restock.operators import exceptions as ex
 from restock.operators import lifecycle as lc
 from restock.operators import monitoring as mo
+from restock.operators import planning as pl
 from restock.operators import profile as pr
 from restock.operators import purchasing as pu
 from restock.operators import quality as qa
+from restock.operators import tracing as tr
 from restock.functions.dates import order_file_date, stock_file_date
 from restock.plans import jobs as jb
 from restock.session import checkpoint_dir
 from restock.sources import feeds as fd
-from restock.sources.tables import Tables
+from restock.sources.tables import Tables, table_path
+from restock.streaming import deliveries as intake
 
 
 def _t(spark: SparkSession, base: str) -> Tables:
@@ -441,3 +447,75 @@ def exception_report(spark: SparkSession, base: str, generated_at: str | None =
     repl = _materialised(_repl(_t(spark, base)))
     stamp = F.lit(generated_at).cast("timestamp") if generated_at else None
     return ex.exception_report(ex.exception_summary(repl), ex.exception_list(repl), stamp)
+
+
+# Raw files as they were delivered.
+
+def feed_intake(spark: SparkSession, base: str) -> DataFrame:
+    """The outcome of every delivered path, after all deliveries were taken in as a stream.
+
+    The lake of landed lines is a new folder below the session's checkpoint folder.
+    """
+    lake_dir = f"{checkpoint_dir(spark)}/intake-{uuid.uuid4()}"
+    # As a pattern, the table may be one file or a folder of files.
+    intake.start_intake(spark, table_path(base, "feed_deliveries") + "*", lake_dir).awaitTermination()
+    return intake.taken_in(spark, lake_dir)
+
+
+def lake_backfill(spark: SparkSession, base: str) -> DataFrame:
+    """Reorder lines of every delivered date, recomputed from the raw files in their latest version."""
+    t = _t(spark, base)
+    return de.delivered_replenishment(t.feed_deliveries, t.products, t.replenishment_rules, t.suppliers)
+
+
+def restated_orders(spark: SparkSession, base: str) -> DataFrame:
+    """Order quantities that files delivered after the regular run changed."""
+    t = _t(spark, base)
+    return de.restated_orders(t.feed_deliveries, t.products, t.replenishment_rules, t.suppliers)
+
+
+def quality_findings_by_run(spark: SparkSession, base: str) -> DataFrame:
+    """All findings of the delivered files in their latest version, with each run date's verdict."""
+    return qa.findings_by_run(de.latest_deliveries(_t(spark, base).feed_deliveries))
+
+
+# Tracing figures back, and orders for one supplier.
+
+def order_audit_trail(spark: SparkSession, base: str) -> DataFrame:
+    """The files that the demand and the stock of every reordered SKU come from."""
+    t = _t(spark, base)
+    return tr.order_audit_trail(t.pos_orders, t.stock, _repl(t))
+
+
+def repeated_orders(spark: SparkSession, base: str) -> DataFrame:
+    """Orders that were delivered more than once, and the units by which they inflate demand."""
+    return tr.repeated_orders(_t(spark, base).pos_orders)
+
+
+def single_supplier_order(spark: SparkSession, base: str, supplier_name: str | None = None) -> DataFrame:
+    """Purchase order lines of one supplier name (by default the one with most products to order)."""
+    repl = _repl(_t(spark, base))
+    if supplier_name is None:
+        largest = pu.orderable(repl).groupBy("supplier_name").count().orderBy(F.desc("count"), "supplier_name").first()
+        supplier_name = largest["supplier_name"] if largest else ""
+    return pu.numbered_lines(pu.from_supplier(repl, supplier_name)).select(
+        "business_date", "supplier_id", "supplier_name", *[c for c in pu.PO_LINE_COLUMNS if c not in ("business_date", "supplier_id")])
+
+
+# Planning ahead.
+
+def demand_forecast(spark: SparkSession, base: str, cutoff: str | None = None) -> DataFrame:
+    """Daily demand of each SKU for the week after a date (by default a week before the last business date)."""
+    return pl.demand_forecast(_t(spark, base).pos_orders, F.lit(cutoff).cast("date") if cutoff else None)
+
+
+def abc_classes(spark: SparkSession, base: str) -> DataFrame:
+    """The catalogue classed by money sold."""
+    t = _t(spark, base)
+    return pl.abc_classes(t.pos_orders, t.products)
+
+
+def stock_allocation(spark: SparkSession, base: str) -> DataFrame:
+    """Which order lines each day's stock fills, first come first served."""
+    t = _t(spark, base)
+    return pl.stock_allocation(t.pos_orders, t.stock)

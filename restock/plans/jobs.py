@@ -23,7 +23,8 @@ from restock.operators import exceptions as ex
 from restock.operators import monitoring as mo
 from restock.operators import purchasing as pu
 from restock.operators import quality as qa
-from restock.sinks.lake import landed_rows
+from restock.operators.deliveries import latest_deliveries
+from restock.sinks.lake import land_order_feeds, land_stock_feeds, landed_rows
 from restock.sinks.writers import date_folder, exists, write_dates
 from restock.sources.tables import Tables
 
@@ -65,6 +66,7 @@ def quality_gate(spark: SparkSession, t: Tables, day: dt.date, out_dir: str) ->
                 .unionByName(stock_findings.select("path", F.lit(None).cast("int").alias("record_index"),
                                                    F.lit(None).cast("int").alias("item_index"), "line_number",
                                                    "level", "code", "field", "message"))
+                .unionByName(qa.absent_feeds(order_files, stock_files), allowMissingColumns=True)
                 .withColumn(DATE_KEY, F.lit(str(day)).cast("date")))
     findings_root = os.path.join(out_dir, "quality_findings")
     write_dates(findings, findings_root, [day])
@@ -219,6 +221,34 @@ def backfill(spark: SparkSession, t: Tables, as_of: dt.date, days: int, out_dir:
     return recompute(spark, t, backfill_days(as_of, days), out_dir, generated_at, lake_dir)
 
 
+def reprocess(spark: SparkSession, t: Tables, deliveries: DataFrame, out_dir: str, lake_dir: str,
+              generated_at: Column | None = None) -> DataFrame | None:
+    """Rebuild the outputs of all dates from their raw files; report per date. Returns None when there is no date.
+
+    The latest delivery of every path is landed in ``lake_dir``, and every date is recomputed from there. Dates
+    with outputs of an earlier run that order nothing any more are emptied. No input validation is done.
+    """
+    files = latest_deliveries(deliveries)
+    land_order_feeds(files.where(F.col("path").startswith("/lake/raw/orders/")), lake_dir)
+    land_stock_feeds(files.where(F.col("path").startswith("/lake/raw/stock/")), lake_dir)
+    dates = {r[0] for r in deliveries.select(order_file_date(F.col("path"))).where(order_file_date(F.col("path")).isNotNull()).distinct().collect()}
+    written = os.path.join(out_dir, "replenishment")
+    if exists(spark, written):
+        dates |= {r[0] for r in spark.read.parquet(written).select(DATE_KEY).distinct().collect()}
+    return recompute(spark, t, sorted(dates), out_dir, generated_at, lake_dir) if dates else None
+
+
+def reorder_from_supplier(spark: SparkSession, repl: DataFrame, supplier_name: str, days: list[dt.date], out_dir: str,
+                          generated_at: Column | None = None) -> None:
+    """Write one supplier's purchase order documents of the given days again, next to those of all others."""
+    docs = pu.po_documents(pu.from_supplier(repl, supplier_name), generated_at)
+    docs = docs.withColumn("document_name", pu.document_name(F.col("supplier_name"), F.col(DATE_KEY))).withColumn("supplier", F.col("supplier_id"))
+    for day in days:
+        # Dynamic mode: only the folders of suppliers in the new documents are replaced.
+        (docs.where(F.col(DATE_KEY) == F.lit(str(day)).cast("date")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .options(encoding="UTF-8", ignoreNullFields="false").partitionBy("supplier").json(date_folder(os.path.join(out_dir, "purchase_orders"), day)))
+
+
 def restate(spark: SparkSession, t: Tables, out_dir: str, generated_at: Column | None = None,
             lake_dir: str | None = None) -> DataFrame | None:
     """Recompute every business date whose input files changed after they were last processed.

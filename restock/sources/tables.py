@@ -19,6 +19,7 @@ TABLE_COLUMNS = {
     "replenishment_rules": ["rule_id", "product_id", "supplier_id", "moq", "safety_stock_level"],
     "pos_feed_files": ["path", "content", "modification_time"],
     "stock_feed_files": ["path", "content", "modification_time"],
+    "feed_deliveries": ["delivery_id", "path", "content", "delivered_at"],
     "lake_files": ["path", "length", "modification_time"],
     "ingest_ledger": ["path", "processed_at", "status", "rows_read"],
     "run_log": ["run_id", "run_date", "attempt", "started_at", "finished_at", "status",

@@ -57,8 +57,9 @@ def order_findings(path: str, content: str) -> list[tuple]:
 
 
 def _csv_rows(content: str) -> list[list[str]]:
-    lines = [line for line in re.split(r"\r?\n", content) if line != ""]
-    return [next(csv.reader(io.StringIO(line))) for line in lines]
+    first, *later = re.split(r"\r?\n", content)
+    lines = [first, *[line for line in later if line != ""]]
+    return [next(csv.reader(io.StringIO(line)), [""]) for line in lines]
 
 
 def stock_findings(path: str, content: str) -> list[tuple]:

@@ -7,6 +7,7 @@ import datetime as dt
 import pandas as pd
 from pyspark.sql import functions as F
 
+from restock.operators import monitoring as mo
 from restock.plans import catalog
 
 
@@ -83,6 +84,19 @@ def test_run_health_against_pandas(spark, small_dir):
         assert g["grade"] == ["healthy", "warning", "critical"][max(levels)]
 
 
+def test_health_counts_the_files_of_a_week(spark):
+    day = dt.datetime(2026, 3, 8)
+    log = [("a", "2026-03-08", 1, day, day + dt.timedelta(seconds=30), "success", 9, 9),
+           ("b", "2026-03-09", 1, day, day + dt.timedelta(seconds=30), "success", 9, 9)]
+    log = spark.createDataFrame(log, "run_id string, run_date string, attempt int, started_at timestamp, finished_at timestamp, "
+                                     "status string, tasks_total int, tasks_succeeded int")
+    names = [f"/lake/raw/orders/pos_{s}_2026-03-0{d}.json" for d in range(2, 9) for s in range(20)]
+    files = spark.createDataFrame([(n, 1, day) for n in names], "path string, length long, modification_time timestamp")
+    none = spark.createDataFrame([], "business_date date, exceptions_total long, exceptions_critical long")
+    got = {str(r["run_date"]): (r["files"], r["grade"]) for r in mo.run_health(log, files, none).collect()}
+    assert got == {"2026-03-08": (140, "healthy"), "2026-03-09": (120, "critical")}
+
+
 def test_digest_lists_summary_then_critical_and_high(spark, small_dir):
     digest = catalog.exception_digest(spark, small_dir)
     exc = catalog.exception_list(spark, small_dir)

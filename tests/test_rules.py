@@ -178,3 +178,13 @@ def test_exception_report_pages_are_bounded_and_whole(spark):
 def test_document_name(spark):
     row = spark.range(1).select(pu.document_name(F.lit("Vale & Sons/North"), F.lit(D)).alias("n")).first()
     assert row["n"] == "Vale_&_Sons-North_2026-03-02.json"
+
+
+def test_only_full_pairs_of_product_and_supplier_can_repeat(spark):
+    from restock.operators import quality as qa
+    rules = [(1, "P1", "S1", 1, 0), (2, "P1", "S1", 1, 0), (3, "P1", None, 1, 0), (4, "P1", None, 1, 0), (5, None, "S1", 1, 0), (6, None, "S1", 1, 0)]
+    rules = spark.createDataFrame(rules, "rule_id long, product_id string, supplier_id string, moq int, safety_stock_level int")
+    products = spark.createDataFrame([("P1", "name", 1)], "product_id string, product_name string, case_size int")
+    suppliers = spark.createDataFrame([("S1", "name")], "supplier_id string, supplier_name string")
+    got = {(r["key_value"], r["code"]) for r in qa.master_data_checks(products, suppliers, rules).collect()}
+    assert got == {("1", "DUPLICATE_PAIR"), ("2", "DUPLICATE_PAIR")}
