@@ -16,6 +16,7 @@ from restock.operators import deliveries as de
 from restock.operators import demand as dm
 from restock.operators import exceptions as ex
 from restock.operators import lifecycle as lc
+from restock.operators import matching as ma
 from restock.operators import monitoring as mo
 from restock.operators import planning as pl
 from restock.operators import profile as pr
@@ -519,3 +520,16 @@ def stock_allocation(spark: SparkSession, base: str) -> DataFrame:
     """Which order lines each day's stock fills, first come first served."""
     t = _t(spark, base)
     return pl.stock_allocation(t.pos_orders, t.stock)
+
+
+def safety_stock_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """What every ordering rule would have lost, ordered and left lying with none, all or double its safety stock."""
+    return pl.safety_stock_backtest(*_repl_inputs(_t(spark, base)))
+
+
+# Demand lost to mistyped SKUs.
+
+def unknown_sku_matches(spark: SparkSession, base: str) -> DataFrame:
+    """Each SKU that the catalogue lacks, with the catalogue SKUs nearest to it."""
+    t = _t(spark, base)
+    return ma.unknown_sku_matches(t.pos_orders, t.stock, t.products)
