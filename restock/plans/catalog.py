@@ -26,6 +26,7 @@ from restock.operators import tracing as tr
 from restock.functions.dates import order_file_date, stock_file_date
 from restock.plans import jobs as jb
 from restock.session import checkpoint_dir
+from restock.sinks import compaction as co
 from restock.sources import feeds as fd
 from restock.sources.tables import Tables, table_path
 from restock.streaming import deliveries as intake
@@ -463,6 +464,11 @@ def feed_intake(spark: SparkSession, base: str) -> DataFrame:
     return intake.taken_in(spark, lake_dir)
 
 
+def lake_compaction(spark: SparkSession, base: str) -> DataFrame:
+    """Lines of a lake of all deliveries per dataset and date, before and after its compaction."""
+    return co.land_and_compact(_t(spark, base).feed_deliveries)
+
+
 def lake_backfill(spark: SparkSession, base: str) -> DataFrame:
     """Reorder lines of every delivered date, recomputed from the raw files in their latest version."""
     t = _t(spark, base)
