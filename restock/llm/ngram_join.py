@@ -76,6 +76,17 @@ def _buckets(grams: np.ndarray) -> np.ndarray:
     return (grams >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
 
 
+def _packed(grams: np.ndarray) -> bytes:
+    """A matrix row in six bytes a column: the upper three quarters of the hashes, which keep their order."""
+    return (grams >> np.uint64(16)).view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def _unpacked(row: bytes) -> np.ndarray:
+    grams = np.zeros((len(row) // 6, 8), np.uint8)
+    grams[:, 2:] = np.frombuffer(row, np.uint8).reshape(-1, 6)
+    return grams.view(np.uint64).ravel()
+
+
 def _set_id(grams: np.ndarray) -> int:
     """A number for the whole set; with the size of the set beside it, it identifies the set."""
     return int(_mix(np.array([_mix(grams ^ MULTIPLIER).sum(dtype=np.uint64)], np.uint64)).view(np.int64)[0])
@@ -132,7 +143,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     def linked(left: pd.Series, right: pd.Series) -> pd.Series:
         out = []
         for a, b in zip(left, right):
-            x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+            x, y = _unpacked(a), _unpacked(b)
             overlap = int(_shared_by(x, y).sum())
             out.append(100 * overlap >= percent * (len(x) + len(y) - overlap))
         return pd.Series(out, dtype=bool)
@@ -147,7 +158,7 @@ def _against_hubs(pairs: DataFrame, sets: DataFrame, percent: int, counts: Broad
     def compared(left: pd.Series, right: pd.Series) -> pd.DataFrame:
         rows = []
         for a, b in zip(left, right):
-            x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+            x, y = _unpacked(a), _unpacked(b)
             held = _shared_by(x, y)
             rest = x[~held]
             order = np.argsort(counts.value[_buckets(rest)], kind="stable")
@@ -189,8 +200,13 @@ def _linked_groups(shared: DataFrame, sets: DataFrame, percent: int, counts: Bro
         "linked", (100 + percent) * F.col("overlap") >= percent * (F.col("size") + F.col("hub_size"))).checkpoint()
     labels = merge_groups(labels, beside.where("linked").select(F.col("node").alias("a"), F.col("hub").alias("b")))
 
+    # Where all sets beside a hub are in one group by now, nothing is left to compare.
+    apart = beside.join(labels, "node")
+    mixed = apart.groupBy("hub").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
+    apart = apart.join(mixed.select("hub"), "hub").checkpoint()
+
     # Sets that share a column outside their hub.
-    outside = beside.join(labels, "node").select("hub", "node", "size", "label", F.explode("outside").alias("gram"))
+    outside = apart.select("hub", "node", "size", "label", F.explode("outside").alias("gram"))
     split = outside.groupBy("hub", "gram").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
     outside = outside.join(split.select("hub", "gram"), ["hub", "gram"]).checkpoint()
     other = outside.select("hub", "gram", F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("label").alias("label_b"))
@@ -198,8 +214,8 @@ def _linked_groups(shared: DataFrame, sets: DataFrame, percent: int, counts: Bro
              .where(_similar_sizes("size", "size_b", percent)).select(F.col("node").alias("a"), "b"))
 
     # Sets that can be similar by what they share with the hub alone: one of them is smaller than the hub.
-    within = (held.select("gram", "node", "hub").join(beside.drop("outside").where(100 * F.col("overlap") >= percent * F.col("size")), ["node", "hub"])
-              .join(labels, "node"))
+    near = apart.drop("outside").where(100 * F.col("overlap") >= percent * F.col("size")).checkpoint()
+    within = held.select("gram", "node", "hub").join(small(near), ["node", "hub"])
     smaller = within.where("size < hub_size").select("gram", F.col("node").alias("b"), F.col("size").alias("size_b"),
                                                      F.col("overlap").alias("overlap_b"), F.col("label").alias("label_b"))
     inside = (within.where("NOT linked").join(smaller, "gram").where("node != b AND label != label_b")
@@ -240,7 +256,7 @@ def link_similar(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", wo
 
     @F.pandas_udf("binary")
     def whole_row(values: pd.Series) -> pd.Series:
-        return pd.Series([shingle_hashes(v, words).tobytes() for v in values], dtype=object)
+        return pd.Series([_packed(shingle_hashes(v, words)) for v in values], dtype=object)
 
     found = texts.withColumn("found", first_block("text")).select("row", "id", "text_key", "found.*").checkpoint()
     distinct = (found.where("size > 0").groupBy("node", "size")
