@@ -19,7 +19,7 @@ from restock.llm.frames import boxed, unboxed
 ORDERS = (1, 2, 3)
 BUCKET_BITS = 15
 UNDETERMINED = "und"
-#: Characters that are normalised and hashed at once; a longer text is taken in pieces of this length.
+#: Characters that are hashed at once; a longer text is taken in pieces of this length.
 PIECE = 1 << 20
 
 _LETTERS: np.ndarray | None = None
@@ -32,40 +32,42 @@ def _letters() -> np.ndarray:
     return _LETTERS
 
 
-def _codes(piece: str) -> tuple[np.ndarray, bool]:
-    """Lower-cased code points with every non-letter as a blank, padded with blanks; whether letters occur."""
-    codes = np.frombuffer(piece.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
-    letter = _letters()[codes]
-    out = np.full(len(codes) + 3, 32, np.uint32)
-    out[1:-2][letter] = codes[letter]
-    return out, bool(letter.any())
+def _codes(piece: str) -> np.ndarray:
+    """Code points with every non-letter as a blank."""
+    codes = np.frombuffer(piece.encode("utf-32-le", "surrogatepass"), np.uint32)
+    return np.where(_letters()[codes], codes, np.uint32(32))
 
 
-def _buckets(codes: np.ndarray, order: int) -> np.ndarray:
-    """A hash bucket for the n-gram that starts at each position; the last ones run into blanks."""
+def _buckets(codes: np.ndarray, order: int, counted: int) -> np.ndarray:
+    """A hash bucket for the n-gram that starts at each of the first ``counted`` positions; the last ones may run into blanks."""
     mixed = np.full(len(codes), order, np.uint64)
     for i in range(order):
         shifted = codes if i == 0 else np.concatenate([codes[i:], np.full(i, 32, np.uint32)])
         mixed = (mixed + shifted) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(31)
-    return ((mixed * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+    return ((mixed * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)[:counted]
 
 
-def _batches(texts: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Code points of several texts in a row, where each begins, and which text each is of."""
+def _batches(texts: pd.Series) -> Iterator[tuple[np.ndarray, int, np.ndarray, np.ndarray]]:
+    """Code points of several texts in a row, how many count, where each text begins, and which text it is.
+
+    Two blanks before a text and one after it keep its n-grams apart from its neighbours'. A piece of a
+    longer text ends its batch and brings the next characters along, so that no n-gram is lost at the cut.
+    """
     held, owners, size = [], [], 0
     for i, text in enumerate(texts):
-        for at in range(0, len(text or ""), PIECE):
-            codes, any_letter = _codes(text[at:at + PIECE])
-            if any_letter:
-                held.append(codes)
-                owners.append(i)
-                size += len(codes)
+        if not any(map(str.isalpha, text or "")):
+            continue
+        text = f"  {text.lower()} "
+        for at in range(0, len(text), PIECE):
+            held.append(_codes(text[at:at + PIECE + max(ORDERS) - 1]))
+            owners.append(i)
+            size += min(PIECE, len(text) - at)
             if size >= PIECE:
-                yield np.concatenate(held), np.cumsum([0, *map(len, held[:-1])]), np.array(owners)
+                yield np.concatenate(held), size, np.cumsum([0, *map(len, held[:-1])]), np.array(owners)
                 held, owners, size = [], [], 0
     if held:
-        yield np.concatenate(held), np.cumsum([0, *map(len, held[:-1])]), np.array(owners)
+        yield np.concatenate(held), size, np.cumsum([0, *map(len, held[:-1])]), np.array(owners)
 
 
 class LanguageModel:
@@ -78,9 +80,9 @@ class LanguageModel:
         """The likeliest language of each text and its posterior probability."""
         total, seen = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts), bool)
         if self.languages:
-            for codes, begins, owners in _batches(texts):
+            for codes, counted, begins, owners in _batches(texts):
                 for order in ORDERS:
-                    np.add.at(total, owners, np.add.reduceat(self.weights[_buckets(codes, order)], begins, axis=0))
+                    np.add.at(total, owners, np.add.reduceat(self.weights[_buckets(codes, order, counted)], begins, axis=0))
                 seen[owners] = True
         scores = total + self.priors
         scores -= scores.max(axis=1, keepdims=True, initial=-np.inf) if self.languages else 0
@@ -99,9 +101,9 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", smoothing: fl
             for language, rows in batch.groupby("lang"):
                 into = found.setdefault(language, np.zeros((1 << BUCKET_BITS) + 1, np.int64))
                 into[-1] += len(rows)
-                for codes, _, _ in _batches(rows["text"]):
+                for codes, counted, _, _ in _batches(rows["text"]):
                     for order in ORDERS:
-                        into[:-1] += np.bincount(_buckets(codes, order), minlength=1 << BUCKET_BITS)
+                        into[:-1] += np.bincount(_buckets(codes, order, counted), minlength=1 << BUCKET_BITS)
         for language, counts in found.items():
             filled = np.flatnonzero(counts)
             yield pd.DataFrame({"lang": language, "bucket": filled, "n": counts[filled]})

@@ -393,3 +393,19 @@ def test_pipeline_stages_on_odd_rows(spark, small_dir, tmp_path):
             assert docs.columns == rows.columns + (["shard", "slot"] if i == 4 else [])
             if i == 1 and name == "odd":  # the texts without words, and one of each group of similar ones
                 assert docs.count() == 12
+
+
+def test_language_scores_depend_on_neither_cuts_nor_neighbours(monkeypatch):
+    import numpy as np
+    import pandas as pd
+    from restock.llm import language_id
+
+    weights = np.random.default_rng(1).normal(size=(1 << language_id.BUCKET_BITS, 3)) / 50
+    model = language_id.LanguageModel(["a", "b", "c"], weights, np.zeros(3))
+    texts = ["Der Hund", None, "12 34", "le chat noir et le chien" * 9, "", "x", " ΑΣ İ ", "one two  three"]
+    alone = [model.predict(pd.Series([t], dtype=object)) for t in texts]
+    for piece in (1, 2, 3, 7, 50, 1 << 20):
+        monkeypatch.setattr(language_id, "PIECE", piece)
+        names, scores = model.predict(pd.Series(texts, dtype=object))
+        assert names == [n[0] for n, _ in alone]
+        assert np.allclose(scores, [s[0] for _, s in alone], rtol=1e-9)
