@@ -13,11 +13,9 @@ it is never computed:
 * For the pairs left, the product is completed over all columns and the exact similarity decides.
 
 What is asked for are groups of linked documents, not all links. So each shared column has a hub, one of
-the sets that hold it, and all others are compared with that hub first. Of two sets that hold the column
-and are still in different groups, at least one is not similar enough to the hub. What they share with the
-hub is then too little for a link between them, so they also share a column outside it (or one of them is
-smaller than the hub, and the overlaps with the hub tell whether it can be enough). Only such pairs are
-compared, so no link is lost, and the many loose variants of one text are not all multiplied with each other.
+the sets that hold it, and all others are compared with that hub first. Two linked sets have a hub in common.
+So only sets beside the same hub that are still in different groups are compared after that. They meet in blocks
+of bounded size, two at a time, so no link is lost and a crowded hub is dealt out to many tasks.
 """
 
 from __future__ import annotations
@@ -27,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast, StorageLevel
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,6 +39,8 @@ PERCENT = 80
 BUCKET_BITS = 17
 #: The part of a set by which the first block is longer, and the overlap in it that this asks for.
 LONGER = 20
+#: N-grams of the sets in one block, about.
+BLOCK = 1 << 15
 
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -110,10 +110,6 @@ def _bucket_counts(docs: DataFrame, words: int) -> np.ndarray:
     return counts
 
 
-def _similar_sizes(a: str, b: str, percent: int) -> Column:
-    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
-
-
 def _least_partner(size: int, percent: int) -> int:
     """The size of the smallest set that can be similar enough to one of ``size``, and the least overlap with any."""
     return -(-percent * size // 100)
@@ -136,40 +132,60 @@ def _rows_of(pairs: DataFrame, sets: DataFrame, a: str, b: str) -> DataFrame:
     return pairs.join(left, a).join(right, b)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose sets are similar enough."""
-
-    @F.pandas_udf("boolean")
-    def linked(left: pd.Series, right: pd.Series) -> pd.Series:
-        out = []
-        for a, b in zip(left, right):
-            x, y = _unpacked(a), _unpacked(b)
-            overlap = int(_shared_by(x, y).sum())
-            out.append(100 * overlap >= percent * (len(x) + len(y) - overlap))
-        return pd.Series(out, dtype=bool)
-
-    return _rows_of(pairs, sets, "a", "b").where(linked("left", "right")).select("a", "b")
-
+def _against_hubs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each ``node`` beside its ``hub``: their sizes and overlap."""
 
-def _against_hubs(pairs: DataFrame, sets: DataFrame, percent: int, counts: Broadcast) -> DataFrame:
-    """Each ``node`` beside its ``hub``: their sizes and overlap, and the node's first block outside the hub."""
-
-    @F.pandas_udf("size long, hub_size long, overlap long, outside array<long>")
+    @F.pandas_udf("size long, hub_size long, overlap long")
     def compared(left: pd.Series, right: pd.Series) -> pd.DataFrame:
         rows = []
         for a, b in zip(left, right):
             x, y = _unpacked(a), _unpacked(b)
-            held = _shared_by(x, y)
-            rest = x[~held]
-            order = np.argsort(counts.value[_buckets(rest)], kind="stable")
-            first = rest[order[:len(x) - _least_partner(len(x), percent) + 1]]
-            rows.append((len(x), len(y), int(held.sum()), first.view(np.int64)))
-        return pd.DataFrame(rows, columns=["size", "hub_size", "overlap", "outside"])
+            rows.append((len(x), len(y), int(_shared_by(x, y).sum())))
+        return pd.DataFrame(rows, columns=["size", "hub_size", "overlap"])
 
     found = _rows_of(pairs, sets, "node", "hub").select("node", "hub", compared("left", "right").alias("found"))
     return found.select("node", "hub", "found.*")
 
 
+def _links_beside_hubs(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The linked pairs ``a``, ``b`` among sets of different groups beside the same hub.
+
+    The sets beside a hub are dealt into blocks, and every two blocks meet once. The overlaps with the hub
+    already rule some pairs out; for the others, whole matrix rows are compared.
+    """
+
+    @F.pandas_udf("array<struct<a:long,b:long>>")
+    def linked(block: pd.Series, node: pd.Series, label: pd.Series, overlap: pd.Series, grams: pd.Series) -> pd.Series:
+        out = []
+        for blocks, nodes, labels, overlaps, packed in zip(block, node, label, overlap, grams):
+            rows = [_unpacked(p) for p in packed]
+            sizes = np.array([len(r) for r in rows])
+            starts = np.append(0, np.cumsum(sizes)[:-1])
+            columns = np.unique(np.concatenate(rows), return_inverse=True)[1]
+            alone = blocks.min() == blocks.max()
+            pairs = []
+            for i, (start, size) in enumerate(zip(starts, sizes)):
+                need = percent * (size + sizes)
+                most = np.minimum(overlaps[i], overlaps) + np.minimum(size - overlaps[i], sizes - overlaps)
+                other = (labels != labels[i]) & ((nodes > nodes[i]) if alone else (blocks > blocks[i])) & ((100 + percent) * most >= need)
+                if other.any():
+                    held = np.zeros(len(columns), np.int64)
+                    held[columns[start:start + size]] = 1
+                    common = np.add.reduceat(held[columns], starts)
+                    pairs += [{"a": int(nodes[i]), "b": int(b)} for b in nodes[other & ((100 + percent) * common >= need)]]
+            out.append(pairs)
+        return pd.Series(out, dtype=object)
+
+    blocks = apart.groupBy("hub").agg(F.least(F.ceil(F.sum("size") / BLOCK), F.count(F.lit(1))).cast("int").alias("blocks"))
+    dealt = apart.join(blocks, "hub").withColumn("block", F.pmod(F.hash("node"), "blocks"))
+    # With one block, it meets itself. With more, each also meets itself, beside all others.
+    met = dealt.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    met = met.select("hub", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"), "block", "node", "label", "overlap")
+    fields = ["block", "node", "label", "overlap", "grams"]
+    lists = met.join(sets, "node").groupBy("hub", "low", "high").agg(F.collect_list(F.struct(*fields)).alias("sets"))
+    return lists.select(F.inline(linked(*[F.col(f"sets.{c}") for c in fields]))).distinct()
+
+
 def _hubs(shared: DataFrame) -> DataFrame:
     """``shared`` with the ``hub`` of every column: of the sets that hold it, the one with the most widely held columns."""
     held = shared.groupBy("gram").agg(F.count(F.lit(1)).alias("n"))
@@ -192,11 +208,11 @@ def _hubs_to_compare(held: DataFrame, percent: int) -> DataFrame:
             .where("node != hub").select("node", "hub").checkpoint())
 
 
-def _linked_groups(shared: DataFrame, sets: DataFrame, percent: int, counts: Broadcast) -> DataFrame:
+def _linked_groups(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Groups (node, label) of linked sets. ``shared`` holds column, node and size of the first block."""
     held = _hubs(shared)
     labels = shared.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint()
-    beside = _against_hubs(_hubs_to_compare(held, percent), sets, percent, counts).withColumn(
+    beside = _against_hubs(_hubs_to_compare(held, percent), sets).withColumn(
         "linked", (100 + percent) * F.col("overlap") >= percent * (F.col("size") + F.col("hub_size"))).checkpoint()
     labels = merge_groups(labels, beside.where("linked").select(F.col("node").alias("a"), F.col("hub").alias("b")))
 
@@ -204,24 +220,7 @@ def _linked_groups(shared: DataFrame, sets: DataFrame, percent: int, counts: Bro
     apart = beside.join(labels, "node")
     mixed = apart.groupBy("hub").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
     apart = apart.join(mixed.select("hub"), "hub").checkpoint()
-
-    # Sets that share a column outside their hub.
-    outside = apart.select("hub", "node", "size", "label", F.explode("outside").alias("gram"))
-    split = outside.groupBy("hub", "gram").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
-    outside = outside.join(split.select("hub", "gram"), ["hub", "gram"]).checkpoint()
-    other = outside.select("hub", "gram", F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("label").alias("label_b"))
-    pairs = (outside.join(other, ["hub", "gram"]).where("node < b AND label != label_b")
-             .where(_similar_sizes("size", "size_b", percent)).select(F.col("node").alias("a"), "b"))
-
-    # Sets that can be similar by what they share with the hub alone: one of them is smaller than the hub.
-    near = apart.drop("outside").where(100 * F.col("overlap") >= percent * F.col("size")).checkpoint()
-    within = held.select("gram", "node", "hub").join(small(near), ["node", "hub"])
-    smaller = within.where("size < hub_size").select("gram", F.col("node").alias("b"), F.col("size").alias("size_b"),
-                                                     F.col("overlap").alias("overlap_b"), F.col("label").alias("label_b"))
-    inside = (within.where("NOT linked").join(smaller, "gram").where("node != b AND label != label_b")
-              .where((100 + percent) * F.least("overlap", "overlap_b") >= percent * (F.col("size") + F.col("size_b")))
-              .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")))
-    return merge_groups(labels, _verified(pairs.union(inside).distinct().checkpoint(), sets, percent))
+    return merge_groups(labels, _links_beside_hubs(apart, sets, percent))
 
 
 def link_similar(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -277,7 +276,7 @@ def link_similar(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", wo
     # The matrix rows are dealt out by node once and stay there: later joins bring the pairs to them.
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sets = sets.repartition(parts, "node").dropDuplicates(["node"]).persist(StorageLevel.DISK_ONLY)
-    labels = _linked_groups(shared.select("gram", "node", "size"), sets, percent, counts).withColumnRenamed("node", "labelled")
+    labels = _linked_groups(shared.select("gram", "node", "size"), sets, percent).withColumnRenamed("node", "labelled")
     sets.unpersist()
     grouped = found.join(labels, F.col("node") == F.col("labelled"), "left").withColumn(
         "group", F.when(F.col("size") > 0, F.coalesce("label", "node"))).select("row", "id", "size", "group")

@@ -289,6 +289,21 @@ def test_similar_texts_near_the_limit(spark, words, percent):
     assert ngram_join.link_similar(df.limit(0)).count() == 0
 
 
+def test_sets_beside_a_crowded_hub_meet_in_blocks(spark, monkeypatch):
+    from restock.llm import ngram_join
+
+    monkeypatch.setattr(ngram_join, "BLOCK", 200)
+    # Made up for the test: variants of one text, each with two other words.
+    texts = {i: " ".join(f"new{i}" if k in (i % 37, (i * 7) % 41) else f"w{k}" for k in range(60)) for i in range(60)}
+    grams = {i: ngram_join.shingle_hashes(t, 4) for i, t in texts.items()}
+    common = {(a, b): len(np.intersect1d(grams[a], grams[b])) for a in grams for b in grams}
+    sets = spark.createDataFrame([(i, bytearray(ngram_join._packed(g))) for i, g in grams.items()], "node long, grams binary")
+    apart = spark.createDataFrame([(0, i, i, len(grams[i]), common[i, 0]) for i in grams if i], "hub long, node long, label long, size long, overlap long")
+    got = sorted((min(r), max(r)) for r in ngram_join._links_beside_hubs(apart, sets, 75).collect())
+    want = sorted(p for p, n in common.items() if 0 < p[0] < p[1] and 100 * n >= 75 * (len(grams[p[0]]) + len(grams[p[1]]) - n))
+    assert want and len(want) < 59 * 58 // 2 and got == want
+
+
 def test_corpus_keeps_no_copy_with_a_fifth_more_text(spark, tmp_path):
     import corpus_pipeline
     # Texts made up for this test.
