@@ -17,15 +17,18 @@ DATE_KEY = "business_date"
 
 
 def top_skus_by_demand(pos_orders: DataFrame, k: int = 10) -> DataFrame:
-    """Per business date, the k SKUs with most units sold and how many stores sold them."""
+    """Per business date, the k SKUs with most units sold and how many stores sold them.
+
+    Stores are told apart only for the SKUs that rank, so no task keeps every SKU's stores in memory.
+    """
     lines = pos_orders.select(order_file_date(F.col("source_file")).alias(DATE_KEY), "pos_id",
                               F.inline(item_fields("sku", "quantity")))
-    per_sku = (lines.where(F.col(DATE_KEY).isNotNull() & F.col("sku").isNotNull())
-               .groupBy(DATE_KEY, "sku")
-               .agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("total_quantity"),
-                    F.countDistinct("pos_id").alias("store_count")))
-    return top_within(per_sku, [DATE_KEY], [F.col("total_quantity").desc(), F.col("sku").asc()], k).select(
-        DATE_KEY, F.col("rank").cast("int").alias("rank"), "sku", "total_quantity", "store_count")
+    lines = lines.where(F.col(DATE_KEY).isNotNull() & F.col("sku").isNotNull())
+    per_sku = lines.groupBy(DATE_KEY, "sku").agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("total_quantity"))
+    top = top_within(per_sku, [DATE_KEY], [F.col("total_quantity").desc(), F.col("sku").asc()], k)
+    # There are k ranked SKUs a date at most.
+    return (lines.select(DATE_KEY, "sku", "pos_id").join(F.broadcast(top), [DATE_KEY, "sku"])
+            .groupBy(DATE_KEY, F.col("rank").cast("int").alias("rank"), "sku", "total_quantity").agg(F.countDistinct("pos_id").alias("store_count")))
 
 
 def latest_stock_date(stock: DataFrame) -> Column:

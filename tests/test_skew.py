@@ -47,3 +47,13 @@ def test_hot_keys_demand_and_store_counts(spark):
         key = (str(r["business_date"]), r["sku"])
         assert r["total_quantity"] == want_demand[key] and r["store_count"] == len(want_stores[key])
     assert {r["sku"] for r in top if r["rank"] == 1} == {"SKU-HOT"}
+
+
+def _joins(df):
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return [line.strip(" :+-") for line in plan.splitlines() if line.strip(" :+-").startswith("Join")]
+
+
+def test_stores_are_told_apart_only_for_ranked_skus(spark):
+    joins = _joins(an.top_skus_by_demand(_orders(spark, 30)[0]))
+    assert len(joins) == 1 and "broadcast" in joins[0]
