@@ -7,6 +7,7 @@ import random
 
 from restock.operators import analytics as an
 from restock.operators import demand as dm
+from restock.operators import planning as pl
 
 
 def _orders(spark, n=3000, seed=7):
@@ -57,3 +58,13 @@ def _joins(df):
 def test_stores_are_told_apart_only_for_ranked_skus(spark):
     joins = _joins(an.top_skus_by_demand(_orders(spark, 30)[0]))
     assert len(joins) == 1 and "broadcast" in joins[0]
+
+
+def test_stock_is_shared_out_without_joining_all_lines_to_it(spark):
+    stock = spark.createDataFrame([("wh_w1_2026-03-01.csv", "w1", "SKU-HOT", 7), ("wh_w2_2026-03-01.csv", "w2", "SKU-HOT", 4)],
+                                  "source_file string, warehouse_id string, sku string, quantity_on_hand bigint")
+    shared = pl.stock_allocation(_orders(spark, 300)[0], stock)
+    assert len(_joins(shared)) == 1   # with the totals of earlier pieces
+    filled = [r for r in shared.collect() if r["filled_units"]]
+    assert sum(r["filled_units"] for r in filled) == 11
+    assert {(str(r["business_date"]), r["sku"]) for r in filled} == {("2026-03-01", "SKU-HOT")}
