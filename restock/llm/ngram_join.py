@@ -178,7 +178,7 @@ def _links_beside_hubs(apart: DataFrame, sets: DataFrame, percent: int) -> DataF
 
     blocks = apart.groupBy("hub").agg(F.least(F.ceil(F.sum("size") / BLOCK), F.count(F.lit(1))).cast("int").alias("blocks"))
     dealt = apart.join(blocks, "hub").withColumn("block", F.pmod(F.hash("node"), "blocks"))
-    # With one block, it meets itself. With more, each also meets itself, beside all others.
+    # Every block meets all blocks, itself included.
     met = dealt.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     met = met.select("hub", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"), "block", "node", "label", "overlap")
     fields = ["block", "node", "label", "overlap", "grams"]
