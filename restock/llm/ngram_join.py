@@ -9,7 +9,8 @@ it is never computed:
   multiplied first. Passages that many documents quote are common and stay outside it. Each column
   more in the block raises the overlap there that a link needs by one; the block is a twentieth of the
   set longer, so documents with a few chance columns in common drop out at once.
-* Pairs whose sizes alone rule the similarity out are discarded.
+* Pairs whose sizes alone rule the similarity out are discarded, and so are those with too little in common
+  in the first block. It is a fraction of the matrix row, so most comparisons never move a whole row.
 * For the pairs left, the product is completed over all columns and the exact similarity decides.
 
 What is asked for are groups of linked documents, not all links. So each shared column has a hub, one of
@@ -21,7 +22,7 @@ of bounded size, two at a time, so no link is lost and a crowded hub is dealt ou
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -39,7 +40,7 @@ PERCENT = 80
 BUCKET_BITS = 17
 #: The part of a set by which the first block is longer, and the overlap in it that this asks for.
 LONGER = 20
-#: N-grams of the sets in one block, about.
+#: Columns of the sets that are compared at once, about.
 BLOCK = 1 << 15
 
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -147,11 +148,72 @@ def _against_hubs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return found.select("node", "hub", "found.*")
 
 
+def _may_link(pairs: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs ``node``, ``hub`` that can be linked by their sizes and by what they share in the first block."""
+    hubs = firsts.select(F.col("node").alias("hub"), F.col("size").alias("hub_size"), F.col("first").alias("hub_first"))
+    both = pairs.join(firsts.select("node", "size", "first"), "node").join(hubs, "hub")
+    smaller, larger = F.least("size", "hub_size"), F.greatest("size", "hub_size")
+    # Columns of one set that look the same by half of their hash count once in the intersection.
+    alike = F.size("first") - F.size(F.array_distinct("first"))
+    common = F.size(F.array_intersect("first", "hub_first")) + alike
+    return both.where((100 * smaller >= percent * larger) & (common >= _least_overlap(smaller))).select("node", "hub")
+
+
+def _in_blocks(apart: DataFrame, rows: DataFrame, length: Column, fields: list[str]) -> DataFrame:
+    """The sets beside each hub, dealt into blocks of bounded ``length``: a row with a list ``sets`` for every two blocks."""
+    blocks = apart.groupBy("hub").agg(F.least(F.ceil(F.sum(length) / BLOCK), F.count(F.lit(1))).cast("int").alias("blocks"))
+    dealt = apart.join(blocks, "hub").withColumn("block", F.pmod(F.hash("node"), "blocks"))
+    # Every block meets all blocks, itself included.
+    met = dealt.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    met = met.withColumns({"low": F.least("block", "with"), "high": F.greatest("block", "with")}).drop("blocks", "with")
+    return met.join(rows, "node").groupBy("hub", "low", "high").agg(F.collect_list(F.struct(*fields)).alias("sets"))
+
+
+def _overlaps(block: np.ndarray, node: np.ndarray, label: np.ndarray, rows: list[np.ndarray],
+              possible: Callable[[int], np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each set of two blocks: its place, the ``possible`` partners of other groups, and the overlap with every set."""
+    lengths = np.array([len(r) for r in rows])
+    starts = np.append(0, np.cumsum(lengths)[:-1])
+    columns = np.unique(np.concatenate(rows), return_inverse=True)[1]
+    alone = block.min() == block.max()
+    for i, (start, length) in enumerate(zip(starts, lengths)):
+        other = (label != label[i]) & ((node > node[i]) if alone else (block > block[i])) & possible(i)
+        if other.any():
+            held = np.zeros(len(columns), np.int64)
+            held[columns[start:start + length]] = 1
+            yield i, other, np.add.reduceat(held[columns], starts)
+
+
+def _with_partners(apart: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
+    """The sets ``hub``, ``node`` that can be linked with one of another group beside the same hub, by their first blocks."""
+
+    @F.pandas_udf("array<long>")
+    def partnered(block: pd.Series, node: pd.Series, label: pd.Series, size: pd.Series, first: pd.Series) -> pd.Series:
+        out = []
+        for blocks, nodes, labels, sizes, rows in zip(block, node, label, size, first):
+            def possible(i: int) -> np.ndarray:
+                return 100 * np.minimum(sizes[i], sizes) >= percent * np.maximum(sizes[i], sizes)
+
+            found = np.zeros(len(nodes), bool)
+            for i, other, common in _overlaps(blocks, nodes, labels, list(rows), possible):
+                other &= common >= 1 + np.minimum(sizes[i], sizes) // LONGER
+                found |= other
+                found[i] |= other.any()
+            out.append(nodes[found])
+        return pd.Series(out, dtype=object)
+
+    fields = ["block", "node", "label", "size", "first"]
+    beside = apart.select("hub", "node", "label", "size")
+    length = F.col("size") * (1 - percent / 100 + 1 / LONGER)  # of the first block
+    lists = _in_blocks(beside, firsts.select("node", "first"), length, fields)
+    return lists.select("hub", F.explode(partnered(*[F.col(f"sets.{c}") for c in fields])).alias("node")).distinct()
+
+
 def _links_beside_hubs(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The linked pairs ``a``, ``b`` among sets of different groups beside the same hub.
 
-    The sets beside a hub are dealt into blocks, and every two blocks meet once. The overlaps with the hub
-    already rule some pairs out; for the others, whole matrix rows are compared.
+    The sets beside a hub are dealt into blocks, and every two blocks meet once. The overlaps with the hub,
+    where they are known, already rule some pairs out; for the others, whole matrix rows are compared.
     """
 
     @F.pandas_udf("array<struct<a:long,b:long>>")
@@ -160,66 +222,57 @@ def _links_beside_hubs(apart: DataFrame, sets: DataFrame, percent: int) -> DataF
         for blocks, nodes, labels, overlaps, packed in zip(block, node, label, overlap, grams):
             rows = [_unpacked(p) for p in packed]
             sizes = np.array([len(r) for r in rows])
-            starts = np.append(0, np.cumsum(sizes)[:-1])
-            columns = np.unique(np.concatenate(rows), return_inverse=True)[1]
-            alone = blocks.min() == blocks.max()
+
+            def possible(i: int) -> np.ndarray:
+                most = np.minimum(overlaps[i], overlaps) + np.minimum(sizes[i] - overlaps[i], sizes - overlaps)
+                return ~((100 + percent) * most < percent * (sizes[i] + sizes))  # true for NaN
+
             pairs = []
-            for i, (start, size) in enumerate(zip(starts, sizes)):
-                need = percent * (size + sizes)
-                most = np.minimum(overlaps[i], overlaps) + np.minimum(size - overlaps[i], sizes - overlaps)
-                other = (labels != labels[i]) & ((nodes > nodes[i]) if alone else (blocks > blocks[i])) & ((100 + percent) * most >= need)
-                if other.any():
-                    held = np.zeros(len(columns), np.int64)
-                    held[columns[start:start + size]] = 1
-                    common = np.add.reduceat(held[columns], starts)
-                    pairs += [{"a": int(nodes[i]), "b": int(b)} for b in nodes[other & ((100 + percent) * common >= need)]]
+            for i, other, common in _overlaps(blocks, nodes, labels, rows, possible):
+                enough = (100 + percent) * common >= percent * (sizes[i] + sizes)
+                pairs += [{"a": int(nodes[i]), "b": int(b)} for b in nodes[other & enough]]
             out.append(pairs)
         return pd.Series(out, dtype=object)
 
-    blocks = apart.groupBy("hub").agg(F.least(F.ceil(F.sum("size") / BLOCK), F.count(F.lit(1))).cast("int").alias("blocks"))
-    dealt = apart.join(blocks, "hub").withColumn("block", F.pmod(F.hash("node"), "blocks"))
-    # Every block meets all blocks, itself included.
-    met = dealt.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    met = met.select("hub", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"), "block", "node", "label", "overlap")
     fields = ["block", "node", "label", "overlap", "grams"]
-    lists = met.join(sets, "node").groupBy("hub", "low", "high").agg(F.collect_list(F.struct(*fields)).alias("sets"))
+    known = apart.withColumn("overlap", F.coalesce(F.col("overlap").cast("double"), F.lit(float("nan"))))
+    lists = _in_blocks(known, sets, F.col("size"), fields)
     return lists.select(F.inline(linked(*[F.col(f"sets.{c}") for c in fields]))).distinct()
 
 
-def _hubs(shared: DataFrame) -> DataFrame:
-    """``shared`` with the ``hub`` of every column: of the sets that hold it, the one with the most widely held columns."""
-    held = shared.groupBy("gram").agg(F.count(F.lit(1)).alias("n"))
-    fame = shared.join(held, "gram").groupBy("node").agg((F.sum("n") / F.first("size")).alias("fame"))
-    hubs = shared.join(fame, "node").groupBy("gram").agg(F.max_by("node", F.struct("fame", "node")).alias("hub"))
-    return shared.join(hubs, "gram").checkpoint()
-
-
-def _hubs_to_compare(held: DataFrame, percent: int) -> DataFrame:
+def _hubs_to_compare(shared: DataFrame, percent: int) -> DataFrame:
     """The pairs ``node``, ``hub`` that are enough to find all links.
 
-    Two linked sets share several columns of the first block. Of the hubs of these, the one closest to the
-    sets around it is enough, so a set may leave out its least close hubs, as long as they have fewer columns.
+    The hub of a column is, of the sets that hold it, the one with the most widely held columns. Two linked
+    sets share several columns of the first block. Of the hubs of these, the one closest to the sets around it
+    is enough, so a set may leave out its least close hubs, as long as they have fewer columns.
     """
-    columns = held.groupBy("node", "hub", "size").agg(F.count(F.lit(1)).alias("n"))
+    hub = F.max(F.struct("fame", "node")).over(Window.partitionBy("gram"))["node"]
+    columns = shared.withColumn("hub", hub).groupBy("node", "hub", "size").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     close = columns.groupBy("hub").agg((F.sum("n") / F.sum("size")).alias("close"))
     so_far = Window.partitionBy("node").orderBy("close", "hub").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (columns.join(close, "hub").withColumn("so_far", F.sum("n").over(so_far))
             .where(F.col("so_far") >= _least_overlap(F.ceil(F.col("size") * percent / 100)))
-            .where("node != hub").select("node", "hub").checkpoint())
+            .where("node != hub").select("node", "hub", "size").checkpoint())
 
 
-def _linked_groups(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Groups (node, label) of linked sets. ``shared`` holds column, node and size of the first block."""
-    held = _hubs(shared)
-    labels = shared.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint()
-    beside = _against_hubs(_hubs_to_compare(held, percent), sets).withColumn(
-        "linked", (100 + percent) * F.col("overlap") >= percent * (F.col("size") + F.col("hub_size"))).checkpoint()
-    labels = merge_groups(labels, beside.where("linked").select(F.col("node").alias("a"), F.col("hub").alias("b")))
+def _linked_groups(shared: DataFrame, firsts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Groups (node, label) of linked sets.
+
+    ``shared`` holds column, node, size and fame of the first block, ``firsts`` the same columns as a list for each node.
+    """
+    beside = _hubs_to_compare(shared, percent)
+    labels = firsts.select("node", F.col("node").alias("label"))
+    compared = _against_hubs(_may_link(beside.select("node", "hub"), firsts, percent), sets).checkpoint()
+    linked = compared.where((100 + percent) * F.col("overlap") >= percent * (F.col("size") + F.col("hub_size")))
+    labels = merge_groups(labels, linked.select(F.col("node").alias("a"), F.col("hub").alias("b")))
 
     # Where all sets beside a hub are in one group by now, nothing is left to compare.
     apart = beside.join(labels, "node")
     mixed = apart.groupBy("hub").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
     apart = apart.join(mixed.select("hub"), "hub").checkpoint()
+    apart = apart.join(_with_partners(apart, firsts, percent), ["hub", "node"])
+    apart = apart.join(compared.select("hub", "node", "overlap"), ["hub", "node"], "left").checkpoint()
     return merge_groups(labels, _links_beside_hubs(apart, sets, percent))
 
 
@@ -261,22 +314,23 @@ def link_similar(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", wo
     distinct = (found.where("size > 0").groupBy("node", "size")
                 .agg(F.min(F.struct("text_key", "id")).alias("text"), F.min("first").alias("first")))
     # Both sides of the join read the same columns, so the block is shuffled once for the two.
-    block = distinct.select("node", F.col("size").cast("int").alias("size"), F.explode(columns_of("first")).alias("gram")).repartition("gram")
-    common = (block.groupBy("gram").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.max("size").alias("largest"))
-              .where("low != high AND largest > 0").select("gram"))
+    block = distinct.select("node", F.explode(columns_of("first")).alias("gram")).repartition("gram")
+    common = (block.groupBy("gram").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count(F.lit(1)).cast("int").alias("held"))
+              .where("low != high").select("gram", "held"))
     shared = block.join(common, "gram").checkpoint()
-    smallest_partner = F.ceil(F.col("size") * percent / 100)
-    wanted = (shared.groupBy("node", "size").agg(F.count(F.lit(1)).alias("overlap"))
-              .where(F.col("overlap") >= _least_overlap(smallest_partner)).select("node"))
-    wanted = distinct.join(wanted, "node").select("node", "text.text_key", F.col("text.id").alias("wanted_id")).checkpoint()
-    shared = shared.join(small(wanted.select("node")), "node", "left_semi").checkpoint()
+    firsts = shared.groupBy("node").agg(F.collect_list("gram").alias("first"), F.sum("held").alias("held"))
+    firsts = (distinct.select("node", "size", "text").join(firsts, "node")
+              .where(F.size("first") >= _least_overlap(F.ceil(F.col("size") * percent / 100)))
+              .withColumn("fame", (F.col("held") / F.col("size")).cast("float")).drop("held").checkpoint())
+    shared = shared.select("gram", "node").join(small(firsts.select("node", "size", "fame")), "node")
+    wanted = firsts.select("node", "text.text_key", F.col("text.id").alias("wanted_id"))
     sets = (join_lookup(texts.withColumnRenamed("text_key", "k").select("id", "text", "k"), wanted,
                         (F.col("k") == F.col("text_key")) & F.col("id").eqNullSafe(F.col("wanted_id")))
             .select("node", "text").withColumn("grams", whole_row("text")).select("node", "grams"))
     # The matrix rows are dealt out by node once and stay there: later joins bring the pairs to them.
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sets = sets.repartition(parts, "node").dropDuplicates(["node"]).persist(StorageLevel.DISK_ONLY)
-    labels = _linked_groups(shared.select("gram", "node", "size"), sets, percent).withColumnRenamed("node", "labelled")
+    labels = _linked_groups(shared, firsts.select("node", "size", "first"), sets, percent).withColumnRenamed("node", "labelled")
     sets.unpersist()
     grouped = found.join(labels, F.col("node") == F.col("labelled"), "left").withColumn(
         "group", F.when(F.col("size") > 0, F.coalesce("label", "node"))).select("row", "id", "size", "group")

@@ -304,6 +304,21 @@ def test_sets_beside_a_crowded_hub_meet_in_blocks(spark, monkeypatch):
     assert want and len(want) < 59 * 58 // 2 and got == want
 
 
+def test_sets_that_share_single_passages_are_not_compared_in_full(spark, monkeypatch):
+    from restock.llm import ngram_join
+
+    compared = []
+    links = ngram_join._links_beside_hubs
+    monkeypatch.setattr(ngram_join, "_links_beside_hubs", lambda apart, *rest: compared.append(apart.count()) or links(apart, *rest))
+    # Made up for the test: every two of the documents have one passage in common, and the last is nearly a copy of the first.
+    docs = [(i, " ".join(f"p{min(i, j)}q{max(i, j)}w{k}" for j in range(12) if j != i for k in range(40))) for i in range(12)]
+    docs.append((12, docs[0][1] + " and three more words"))
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in ngram_join.link_similar(df, words=4, percent=85).collect()}
+    assert got == plain_components(docs) and got[12][1] == 0
+    assert compared == [0]
+
+
 def test_corpus_keeps_no_copy_with_a_fifth_more_text(spark, tmp_path):
     import corpus_pipeline
     # Texts made up for this test.
